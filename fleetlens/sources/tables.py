@@ -88,3 +88,16 @@ def latest_sample(df: DataFrame, ts: str = "sample_ts", as_of: AsOf = None,
     newest = rows.groupBy(*by).agg(F.max(ts).alias("_newest"))
     out = rows.join(newest, list(by)).filter(F.col(ts) == F.col("_newest")).drop("_newest")
     return out.dropDuplicates() if distinct else out
+
+
+def latest_sql(table: str, keys: Sequence[str], ts: str = "sample_ts") -> str:
+    """DuckDB SQL of ``latest(table, keys)`` at the default as_of: a derived table.
+
+    Ties at the newest ``ts`` go to the row greatest by its columns in table
+    order, NULL below any value, as in ``latest``.
+    """
+    cols = [f.name for f in SCHEMAS[table].fields]
+    order = ", ".join(f'"{c}" DESC NULLS LAST' for c in cols)
+    part = ", ".join(keys)
+    return (f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {part} "
+            f"ORDER BY {ts} DESC, {order}) AS _rn FROM {table}) WHERE _rn = 1)")
