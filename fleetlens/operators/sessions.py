@@ -15,8 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import pct, round_half_away, round_ratio, secs_between, top_per, trimmed_int
-from fleetlens.sources.tables import AsOf, latest_sample, upto
+from fleetlens.functions import pct, round_ratio, secs_between, top_per, trimmed_int
+from fleetlens.sources.tables import AsOf, latest_sample
 
 SAMPLE = ["cluster_id", "sample_ts"]
 # Columns that identify the object a lock is taken on.
@@ -27,7 +27,7 @@ PIPELINE_NAMES = ("entities", "items", "group_memberships", "message_application
 WRITE_WORDS = (("inserts", "INSERT"), ("updates", "UPDATE"), ("deletes", "DELETE"), ("selects", "SELECT"))
 
 _NEWEST = ("(SELECT DISTINCT * FROM {t} s WHERE sample_ts = "
-              "(SELECT max(sample_ts) FROM {t} x WHERE x.cluster_id = s.cluster_id))")
+        "(SELECT max(sample_ts) FROM {t} x WHERE x.cluster_id = s.cluster_id))")
 SESSIONS_NOW = _NEWEST.format(t="session_samples")
 DISTINCT_SESSIONS = "(SELECT DISTINCT * FROM session_samples)"
 
