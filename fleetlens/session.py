@@ -35,15 +35,48 @@ def get_session(master: str | None = None, app_name: str = "fleetlens", **conf:
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    ``fallback`` is only used, and then registered, when the session has none,
-    as in local tests.
+    ``spark.checkpoint.dir`` is fixed when the application starts; a folder
+    registered later with ``setCheckpointDir`` also counts. ``fallback`` is
+    only registered when the session has neither, as in local tests.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
         return current
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered
     if fallback:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback
     return None
+
+
+STORE_SETTING = "spark.fleetlens.store.dir"
+
+
+def store_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder of the output table ``name`` in the shared store.
+
+    ``source`` (the input folder) adds a short digest of its path, so outputs
+    and stream checkpoints of different inputs never mix.
+
+    The store is ``spark.fleetlens.store.dir`` when set, else a ``store``
+    folder under the shared checkpoint folder. Only when the session names
+    neither (a local run) is a fresh local folder registered as the checkpoint
+    folder first.
+    """
+    root = spark.conf.get(STORE_SETTING, None)
+    if not root:
+        folder = checkpoint_dir(spark)
+        if folder is None:
+            import tempfile
+
+            folder = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="fleetlens-ckpt-"))
+        root = f"{folder.rstrip('/')}/store"
+    if source is not None:
+        import hashlib
+
+        name = f"{name}/src-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{root.rstrip('/')}/{name}"

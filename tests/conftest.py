@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    folder = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
     session = (SparkSession.builder.master("local[8]").appName("fleetlens-tests")
+               .config("spark.checkpoint.dir", folder)
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
@@ -15,10 +17,6 @@ def spark():
                .config("spark.sql.ansi.enabled", "true")
                .config("spark.driver.memory", "8g")
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
