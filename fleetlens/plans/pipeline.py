@@ -152,7 +152,7 @@ def risk_inheritance(spark: SparkSession, base: str) -> DataFrame:
                               checkpoint=cut)
 
 
-def cause_text(spark: SparkSession, base: str) -> DataFrame:
+def duplicate_root_cause_explained(spark: SparkSession, base: str) -> DataFrame:
     """Root-cause counts with their interpretation text."""
     counts = duplicate_root_cause(spark, base)
     return counts.join(F.broadcast(q.cause_text(spark)), "cause", "left")

@@ -95,22 +95,36 @@ def _as_of_text(as_of: dt.datetime) -> str:
 
 
 def run_reports(spark: SparkSession, tables: Tables, store: str, as_of: AsOf = None,
-                reports: Mapping[str, Callable[[Tables, AsOf], DataFrame]] = FLEET_REPORTS) -> DataFrame:
-    """Write every report as of ``as_of`` (default: newest sample) and return (report, as_of, rows)."""
+                reports: Mapping[str, Callable[[Tables, AsOf], DataFrame]] = FLEET_REPORTS,
+                parallel: int = 8) -> DataFrame:
+    """Write every report as of ``as_of`` (default: newest sample) and return (report, as_of, rows).
+
+    Reports are independent, so up to ``parallel`` of them are submitted at
+    once from driver threads; the scheduler interleaves their stages on the
+    executors instead of leaving cores idle between small jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     if as_of is None:
         as_of = newest_sample(tables)
     elif isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     text = _as_of_text(as_of)
-    index = None
-    for name, build in reports.items():
+
+    def write(item: tuple[str, Callable[[Tables, AsOf], DataFrame]]) -> DataFrame:
+        name, build = item
         out = f"{store.rstrip('/')}/{name}"
         df = build(tables, as_of).withColumn("as_of", F.lit(text))
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(out)
-        count = (spark.read.schema(df.schema).parquet(out).filter(F.col("as_of") == text)
-                 .agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(name).alias("report"), F.lit(text).alias("as_of"), "rows"))
-        index = count if index is None else index.unionByName(count)
+        return (spark.read.schema(df.schema).parquet(out).filter(F.col("as_of") == text)
+                .agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("report"), F.lit(text).alias("as_of"), "rows"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(write, reports.items()))
+    index = counts[0]
+    for c in counts[1:]:
+        index = index.unionByName(c)
     return index
 
 
