@@ -349,7 +349,7 @@ def message_rate_per_group(messages: DataFrame, as_of: int | None = None, window
                            top: int = 20) -> DataFrame:
     """Per group, messages of the last ``window_secs`` of source time (epoch seconds)."""
     if as_of is None:
-        rows = messages.crossJoin(F.broadcast(messages.agg(F.max("timestamp").alias("as_of"))))
+        rows = messages.withColumn("as_of", messages.agg(F.max("timestamp")).scalar())
     else:
         rows = messages.withColumn("as_of", F.lit(as_of).cast("bigint"))
     recent = distinct_items(
@@ -714,15 +714,17 @@ def entity_lookup(entities: DataFrame, scrapping_id: str, type: str = "member",
             .select("id", "scrapping_id", "type", "status", CT))
 
 
-def risk_inheritance(entities: DataFrame, memberships: DataFrame, max_rounds: int = 10,
+def risk_inheritance(entities: DataFrame, memberships: DataFrame, max_rounds: int | None = None,
                      checkpoint=None) -> DataFrame:
     """Propagate risk scores from groups to their members until nothing changes.
 
     effective risk = max(own risk, effective risk of every live group the entity
     is a live member of). Groups that are themselves members of other groups
     pass risk on, so the step repeats; each round is one join and one
-    aggregation over the membership edges, stopped when no score rises or after
-    ``max_rounds``. ``checkpoint`` (a function DataFrame -> DataFrame) cuts the
+    aggregation over the membership edges, repeated until no score rises.
+    Scores only rise and take values from a finite set, so this always ends,
+    after at most as many rounds as the longest chain of nested groups;
+    ``max_rounds`` optionally bounds it further. ``checkpoint`` (a function DataFrame -> DataFrame) cuts the
     lineage after each round on long graphs.
     """
     nodes = live(entities).select("id", "type", F.col("risk_score"))
@@ -730,7 +732,8 @@ def risk_inheritance(entities: DataFrame, memberships: DataFrame, max_rounds: in
              .select("group_id", "member_id").distinct())
     score = nodes.select("id", F.col("risk_score").alias("effective"))
     rounds = 0
-    for rounds in range(1, max_rounds + 1):
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         pushed = (edges.join(score.withColumnRenamed("id", "group_id"), "group_id")
                   .groupBy(F.col("member_id").alias("id")).agg(F.max("effective").alias("incoming")))
         nxt = (score.join(pushed, "id", "left")

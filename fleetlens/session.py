@@ -63,14 +63,16 @@ def store_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     and stream checkpoints of different inputs never mix.
 
     The store is ``spark.fleetlens.store.dir`` when set, else a ``store``
-    folder under the shared checkpoint folder. Only when the session names
-    neither (a local run) is a fresh local folder registered as the checkpoint
-    folder first.
+    folder under the shared checkpoint folder. Only a local session (master
+    ``local[...]``) that names neither gets a fresh folder of its own; on a
+    cluster a machine-local folder would not be shared, so that is an error.
     """
     root = spark.conf.get(STORE_SETTING, None)
     if not root:
         folder = checkpoint_dir(spark)
         if folder is None:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError(f"set spark.checkpoint.dir or {STORE_SETTING} to a folder shared by the cluster")
             import tempfile
 
             folder = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="fleetlens-ckpt-"))

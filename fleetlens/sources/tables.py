@@ -51,14 +51,14 @@ def upto(df: DataFrame, ts: str, as_of: AsOf) -> DataFrame:
 def with_as_of(df: DataFrame, source: DataFrame, ts: str, as_of: AsOf, name: str = "as_of") -> DataFrame:
     """Attach the report time as column ``name``.
 
-    Given: a literal. Default: the greatest ``ts`` of ``source``, computed as a
-    one-row aggregate and broadcast (its size is one row by construction).
+    Given: a literal. Default: the greatest ``ts`` of ``source``, as a scalar
+    subquery: a global aggregate with map-side partial maxima, evaluated once
+    and used as a constant by every task (no join).
     """
     lit = as_of_literal(as_of)
     if lit is not None:
         return df.withColumn(name, lit)
-    newest = source.agg(F.max(ts).alias(name))
-    return df.crossJoin(F.broadcast(newest))
+    return df.withColumn(name, source.agg(F.max(ts)).scalar())
 
 
 def latest(df: DataFrame, keys: Sequence[str], ts: str = "sample_ts", as_of: AsOf = None) -> DataFrame:
