@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import DELETED, live, pct, secs_between, top_global, top_per
 from fleetlens.operators.pairs import closest_pairs, count_pair_classes
-from fleetlens.sources.tables import AsOf, latest, with_as_of
+from fleetlens.sources.tables import AsOf, latest, latest_sql, with_as_of
 
 CT = "system_creation_time"
 UT = "system_update_time"
@@ -645,6 +645,33 @@ def problem_summary(entities: DataFrame, memberships: DataFrame, messages: DataF
     return out
 
 
+PROBLEM_SUMMARY_SQL = f"""
+WITH cur AS {latest_sql("table_samples", ["cluster_id", "relid"])}
+SELECT 'duplicate_entities' AS problem, count(*)::BIGINT AS value
+FROM (SELECT 1 FROM entities WHERE status <> '5' GROUP BY scrapping_id, type HAVING count(*) > 1)
+UNION ALL
+SELECT 'duplicate_memberships', count(*)::BIGINT
+FROM (SELECT 1 FROM group_memberships WHERE status <> '5' GROUP BY group_id, member_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'duplicate_items', count(*)::BIGINT
+FROM (SELECT 1 FROM (SELECT DISTINCT * FROM messages WHERE status <> '5'
+                     AND scrapping_id IS NOT NULL AND group_id IS NOT NULL)
+      GROUP BY scrapping_id, group_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'orphan_memberships', count(*)::BIGINT FROM group_memberships g
+WHERE g.status <> '5'
+  AND (NOT EXISTS (SELECT 1 FROM entities e WHERE e.status <> '5' AND e.id = g.member_id)
+       OR NOT EXISTS (SELECT 1 FROM entities e WHERE e.status <> '5' AND e.id = g.group_id))
+UNION ALL
+SELECT 'bloated_tables',
+       count(*) FILTER (WHERE round(100 * n_dead_tup::DECIMAL(38,0)
+                                / nullif(n_live_tup + n_dead_tup, 0)::DECIMAL(38,0), 0) > 20)::BIGINT
+FROM cur
+UNION ALL
+SELECT 'seq_over_idx_tables', count(*) FILTER (WHERE seq_scan > idx_scan)::BIGINT FROM cur
+"""
+
+
 def member_activity(entities: DataFrame, memberships: DataFrame, messages: DataFrame,
                     top: int = 50) -> DataFrame:
     """Members in most groups, with distinct groups joined and distinct messages sent.
@@ -714,6 +741,15 @@ def entity_lookup(entities: DataFrame, scrapping_id: str, type: str = "member",
             .select("id", "scrapping_id", "type", "status", CT))
 
 
+ENTITY_LOOKUP_SQL = """
+WITH k AS (SELECT scrapping_id FROM entities WHERE status <> '5' GROUP BY scrapping_id, type
+           HAVING count(*) > 1
+           ORDER BY count(*) DESC, scrapping_id ASC NULLS LAST, type ASC NULLS LAST LIMIT 1)
+SELECT id, scrapping_id, type, status, system_creation_time FROM entities
+WHERE scrapping_id = (SELECT scrapping_id FROM k) AND type = 'member' AND status = '1'
+"""
+
+
 def risk_inheritance(entities: DataFrame, memberships: DataFrame, max_rounds: int | None = None,
                      checkpoint=None) -> DataFrame:
     """Propagate risk scores from groups to their members until nothing changes.
@@ -724,9 +760,15 @@ def risk_inheritance(entities: DataFrame, memberships: DataFrame, max_rounds: in
     aggregation over the membership edges, repeated until no score rises.
     Scores only rise and take values from a finite set, so this always ends,
     after at most as many rounds as the longest chain of nested groups;
-    ``max_rounds`` optionally bounds it further. ``checkpoint`` (a function DataFrame -> DataFrame) cuts the
-    lineage after each round on long graphs.
+    ``max_rounds`` optionally bounds it further. ``checkpoint`` (a function
+    DataFrame -> DataFrame) cuts the lineage after each round; by default the
+    rounds are checkpointed into the session's shared checkpoint folder when
+    it has one.
     """
+    if checkpoint is None:
+        from fleetlens.session import lineage_cut
+
+        checkpoint = lineage_cut(entities.sparkSession)
     nodes = live(entities).select("id", "type", F.col("risk_score"))
     edges = (live(memberships).filter(F.col("member_id").isNotNull())
              .select("group_id", "member_id").distinct())

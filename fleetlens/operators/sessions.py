@@ -251,8 +251,13 @@ def lock_wait_tree(locks: DataFrame, max_depth: int = 10,
     from the same root, so every (root, pid) is found once, at its least
     depth, and cycles end by themselves. One job per level, at most
     ``max_depth``; the loop stops early when a level adds nothing.
-    ``checkpoint`` cuts the lineage of each level.
+    ``checkpoint`` cuts the lineage of each level; by default the levels are
+    checkpointed into the session's shared checkpoint folder when it has one.
     """
+    if checkpoint is None:
+        from fleetlens.session import lineage_cut
+
+        checkpoint = lineage_cut(locks.sparkSession)
     edges = _lock_pairs(locks, True, "waiter", "holder")
     reached = edges.select(*SAMPLE, F.col("waiter").alias("root_pid"), F.col("holder").alias("pid"),
                            F.lit(1).alias("depth"))

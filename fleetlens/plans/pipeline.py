@@ -144,12 +144,7 @@ def entity_lookup(spark: SparkSession, base: str, scrapping_id: str | None = Non
 
 
 def risk_inheritance(spark: SparkSession, base: str) -> DataFrame:
-    from fleetlens.session import checkpoint_dir
-
-    folder = checkpoint_dir(spark)
-    cut = (lambda df: df.checkpoint()) if folder else None
-    return q.risk_inheritance(_t(spark, base, "entities"), _t(spark, base, "group_memberships"),
-                              checkpoint=cut)
+    return q.risk_inheritance(_t(spark, base, "entities"), _t(spark, base, "group_memberships"))
 
 
 def duplicate_root_cause_explained(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import sessions as ss
-from fleetlens.session import checkpoint_dir
 from fleetlens.sources.tables import read_table
 
 
@@ -50,8 +49,7 @@ def blocking_by_array(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lock_wait_tree(spark: SparkSession, base: str) -> DataFrame:
-    cut = (lambda df: df.checkpoint()) if checkpoint_dir(spark) else None
-    return ss.lock_wait_tree(_l(spark, base), checkpoint=cut)
+    return ss.lock_wait_tree(_l(spark, base))
 
 
 def lock_contention(spark: SparkSession, base: str) -> DataFrame:

@@ -53,6 +53,18 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | No
     return None
 
 
+def lineage_cut(spark: SparkSession):
+    """``DataFrame -> DataFrame`` that materialises into the shared checkpoint folder, or None without one.
+
+    Iterative jobs apply it once per round so that the plan of round r does
+    not contain every earlier round; the data is written to reliable storage,
+    so a lost executor does not force recomputing earlier rounds.
+    """
+    if checkpoint_dir(spark) is None:
+        return None
+    return lambda df: df.checkpoint(eager=True)
+
+
 STORE_SETTING = "spark.fleetlens.store.dir"
 
 
