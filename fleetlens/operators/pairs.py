@@ -146,15 +146,16 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], max_chunk_rows: int) -> Data
 
 
 def _chunked(df: DataFrame, keys: Sequence[str], id_col: str, ts_col: str, partitions: int | None,
-             max_chunk_rows: int, *extra: Column) -> DataFrame:
+             max_chunk_rows: int, *extra: Column) -> tuple[DataFrame, bool]:
     """Rows with non-NULL keys as (keys, _id, _t, extra, _chunk, _nchunks), partitioned by (keys, _chunk).
 
     A key within the budget is one chunk (``_chunk`` 0). A hot key is cut by
     id into ``_nchunks`` ranges of equal id width: ``_chunk`` grows with
     ``_id``, so a row of an earlier chunk always has the smaller id. Each task
-    holds whole chunks, sorted by (keys, _chunk, _id).
+    holds whole chunks, sorted by (keys, _chunk, _id). Without ``partitions``
+    the task count is left to adaptive execution, which merges small ones.
+    Also returns whether any key is hot.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = df.filter(_not_null(keys)).select(
         *keys, F.col(id_col).alias("_id"), F.unix_micros(F.col(ts_col).cast("timestamp")).alias("_t"), *extra)
     hot = _hot_keys(rows, keys, max_chunk_rows)
@@ -168,7 +169,8 @@ def _chunked(df: DataFrame, keys: Sequence[str], id_col: str, ts_col: str, parti
                   .withColumn("_chunk", F.when(F.col("_nchunks").isNull(), F.lit(0)).otherwise(chunk).cast("long"))
                   .withColumn("_nchunks", F.coalesce(F.col("_nchunks"), F.lit(1)).cast("long"))
                   .drop("_lo", "_hi"))
-    return tagged.repartition(n, *keys, "_chunk").sortWithinPartitions(*keys, "_chunk", "_id")
+    spread = tagged.repartition(partitions, *keys, "_chunk") if partitions else tagged.repartition(*keys, "_chunk")
+    return spread.sortWithinPartitions(*keys, "_chunk", "_id"), hot is not None
 
 
 def _spanning(chunked: DataFrame) -> DataFrame:
@@ -226,14 +228,15 @@ def _cross_pair_classes(spanning: DataFrame, keys: Sequence[str], bounds_us: Seq
     per group piece its points, queries and within-piece counts, and prefix
     sums over the pieces in (task, batch) order complete the counts.
     """
-    n = partitions or int(spanning.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     levels = _merge_levels(spanning, *keys, "_t")
     bound_array = F.array(*[F.lit(int(b)) for b in bounds_us])
     u = levels.select(*keys, "_lv", "_blk", "_half", "_t", F.posexplode(bound_array).alias("_b", "_bound"))
     group = [*keys, "_lv", "_blk", "_b"]
     u = u.select(*group, F.when(F.col("_half") == 0, F.col("_t")).otherwise(F.col("_t") - F.col("_bound"))
                  .alias("_v"), F.col("_half").alias("_kind"))
-    ordered = u.repartitionByRange(n, *group, "_v", "_kind").sortWithinPartitions(*group, "_v", "_kind")
+    spread = (u.repartitionByRange(partitions, *group, "_v", "_kind") if partitions
+              else u.repartitionByRange(*group, "_v", "_kind"))
+    ordered = spread.sortWithinPartitions(*group, "_v", "_kind")
     fields = {f.name: f.dataType.simpleString() for f in ordered.schema.fields}
     schema = ", ".join(f"{c} {fields[c]}" for c in group) + ", _pid int, _seq long, _l long, _q long, _s long"
     pieces = ordered.mapInPandas(_running_pieces(group), schema)
@@ -256,10 +259,10 @@ def count_pair_classes(df: DataFrame, keys: Sequence[str], id_col: str, ts_col:
 
     Returns one row with ``pairs`` (all pairs) and ``lt_<c>`` = pairs with
     t_j - t_i < c microseconds, for each c in ``bounds_us``. NULL keys never
-    match, so rows with a NULL key are dropped first. ``partitions`` is the
-    number of tasks (default ``spark.sql.shuffle.partitions``).
+    match, so rows with a NULL key are dropped first. ``partitions`` fixes the
+    number of tasks (default: sized by adaptive execution).
     """
-    chunked = _chunked(df, keys, id_col, ts_col, partitions, max_chunk_rows)
+    chunked, any_hot = _chunked(df, keys, id_col, ts_col, partitions, max_chunk_rows)
     names = [f"lt_{c}" for c in bounds_us]
     group = [*keys, "_chunk"]
 
@@ -278,8 +281,9 @@ def count_pair_classes(df: DataFrame, keys: Sequence[str], id_col: str, ts_col:
 
     schema = "pairs long, " + ", ".join(f"{n} long" for n in names)
     inside = chunked.mapInPandas(scan, schema)
-    across = _cross_pair_classes(_spanning(chunked), keys, bounds_us, partitions)
-    out = inside.unionByName(across).agg(F.sum("pairs").alias("pairs"), *[F.sum(n).alias(n) for n in names])
+    if any_hot:
+        inside = inside.unionByName(_cross_pair_classes(_spanning(chunked), keys, bounds_us, partitions))
+    out = inside.agg(F.sum("pairs").alias("pairs"), *[F.sum(n).alias(n) for n in names])
     if label is not None:
         out = out.withColumn("table_name", F.lit(label))
     return out
@@ -312,7 +316,7 @@ def closest_pairs(df: DataFrame, keys: Sequence[str], id_col: str, ts_col: str,
     id1, id2, the key columns and ``micros_apart``.
     """
     eligible = F.lit(True) if first_from is None else (F.col(ts_col) > first_from)
-    chunked = _chunked(df, keys, id_col, ts_col, partitions, max_chunk_rows, eligible.alias("_ok"))
+    chunked, any_hot = _chunked(df, keys, id_col, ts_col, partitions, max_chunk_rows, eligible.alias("_ok"))
     key_fields = [f for f in chunked.schema.fields if f.name in keys]
     group = [*keys, "_chunk"]
 
@@ -333,6 +337,9 @@ def closest_pairs(df: DataFrame, keys: Sequence[str], id_col: str, ts_col: str,
               + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
               + ", _d long")
     inside = chunked.mapInPandas(scan, schema)
+    if not any_hot:
+        return (inside.orderBy(F.col("_d"), F.col("id1"), F.col("id2")).limit(k)
+                .withColumnRenamed("_d", "micros_apart"))
     # Across chunks the lower id is in the earlier chunk; per level and block the
     # k least differences pair the k latest eligible left rows with the k
     # earliest right rows (ties by id), so k*k candidates per block suffice.

@@ -96,7 +96,8 @@ def test_hot_key_is_cut_into_id_ordered_chunks(spark):
     from fleetlens.operators.pairs import _chunked
 
     rows = _rows(9, 800)
-    chunked = _chunked(_frame(spark, rows), ["scrapping_id", "type"], "id", "system_creation_time", 8, 100)
+    chunked, any_hot = _chunked(_frame(spark, rows), ["scrapping_id", "type"], "id", "system_creation_time", 8, 100)
+    assert any_hot
     hot = chunked.filter(F.col("scrapping_id") == "hot").groupBy("_chunk").agg(
         F.min("_id").alias("lo"), F.max("_id").alias("hi"), F.count(F.lit(1)).alias("n")).orderBy("_chunk").collect()
     assert len(hot) >= 4
