@@ -20,6 +20,7 @@ FAMILIES = {
     "indexes": "operators.indexes",
     "sessions": "operators.sessions",
     "settings": "operators.settings",
+    "workload": "operators.workload",
 }
 
 
