@@ -1,4 +1,4 @@
-"""Every batch report equals its DuckDB reference SQL over the same parquet tables.
+"""Every batch report equals its DuckDB SQL over the same parquet tables.
 
 Checked on the sf0.01 tables and on the small odd tables (NULLs, repeated
 rows, repeated keys), so NULL handling and tie-breaks are covered.
