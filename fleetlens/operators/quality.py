@@ -741,6 +741,17 @@ def entity_lookup(entities: DataFrame, scrapping_id: str, type: str = "member",
             .select("id", "scrapping_id", "type", "status", CT))
 
 
+def membership_lookup(memberships: DataFrame, group: int = 1) -> DataFrame:
+    """Live memberships of one group: the access pattern of the (group_id, status) index; pushed to the scan."""
+    return (live(memberships).filter(F.col("group_id") == F.lit(group))
+            .select("id", "member_id", "membership_status"))
+
+
+MEMBERSHIP_LOOKUP_SQL = """
+SELECT id, member_id, membership_status FROM group_memberships WHERE group_id = 1 AND status <> '5'
+"""
+
+
 ENTITY_LOOKUP_SQL = """
 WITH k AS (SELECT scrapping_id FROM entities WHERE status <> '5' GROUP BY scrapping_id, type
            HAVING count(*) > 1

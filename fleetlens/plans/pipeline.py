@@ -143,6 +143,10 @@ def entity_lookup(spark: SparkSession, base: str, scrapping_id: str | None = Non
     return q.entity_lookup(entities, scrapping_id, type, status)
 
 
+def membership_lookup(spark: SparkSession, base: str, group: int = 1) -> DataFrame:
+    return q.membership_lookup(_t(spark, base, "group_memberships"), group)
+
+
 def risk_inheritance(spark: SparkSession, base: str) -> DataFrame:
     return q.risk_inheritance(_t(spark, base, "entities"), _t(spark, base, "group_memberships"))
 
