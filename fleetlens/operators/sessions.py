@@ -466,3 +466,81 @@ SELECT cluster_id, min(sample_ts) AS started, max(sample_ts) AS finished, count(
          AS verdict
 FROM session_samples GROUP BY cluster_id
 """
+
+
+def blocked_sessions(sessions: DataFrame) -> DataFrame:
+    """Per sample, sessions that wait on others (non-empty blocked_by), with a 100-character query."""
+    rows = sessions.dropDuplicates().filter(_blocked())
+    return rows.select(*SAMPLE, "pid", "usename", "blocked_by", F.substring("query", 1, 100).alias("query"))
+
+
+BLOCKED_SESSIONS_SQL = f"""
+SELECT cluster_id, sample_ts, pid, usename, blocked_by, left(query, 100) AS query
+FROM {DISTINCT_SESSIONS} WHERE len(blocked_by) > 0
+"""
+
+
+def waiting_locks(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per sample, ungranted relation locks with their session: user, statement start, wait so far, query."""
+    waiting = locks.filter(F.col("relation").isNotNull() & ~F.col("granted"))
+    owners = sessions.select(*SAMPLE, "pid", "usename", "query_start", "query").dropDuplicates()
+    rows = waiting.join(owners, [*SAMPLE, "pid"])
+    return rows.select(*SAMPLE, "locktype", "relation", "mode", "granted", "pid", "usename", "query_start",
+                       _age("query_start").alias("lock_secs"), F.substring("query", 1, 80).alias("query"))
+
+
+WAITING_LOCKS_SQL = """
+WITH s AS (SELECT DISTINCT cluster_id, sample_ts, pid, usename, query_start, query FROM session_samples)
+SELECT l.cluster_id, l.sample_ts, l.locktype, l.relation, l.mode, l.granted, l.pid, s.usename, s.query_start,
+       epoch_us(s.sample_ts - s.query_start) / 1e6 AS lock_secs, left(s.query, 80) AS query
+FROM lock_samples l JOIN s ON l.cluster_id = s.cluster_id AND l.sample_ts = s.sample_ts AND l.pid = s.pid
+WHERE l.relation IS NOT NULL AND NOT l.granted
+"""
+
+
+def open_transactions(sessions: DataFrame, as_of: AsOf = None, top: int = 20) -> DataFrame:
+    """Per cluster, the ``top`` sessions of the newest sample holding a transaction id or snapshot, oldest first."""
+    rows = sessions_now(sessions, as_of).filter(F.col("backend_xid").isNotNull() | F.col("backend_xmin").isNotNull())
+    ranked = top_per(rows, ["cluster_id"], [F.col("query_start").asc_nulls_last(), F.col("pid").asc()], top)
+    return ranked.select("cluster_id", "pid", "usename", "application_name", "state", "backend_xid", "backend_xmin",
+                         "query_start", _age("query_start").alias("txn_age_secs"),
+                         F.substring("query", 1, 100).alias("query"))
+
+
+OPEN_TRANSACTIONS_SQL = f"""
+SELECT cluster_id, pid, usename, application_name, state, backend_xid, backend_xmin, query_start,
+       epoch_us(sample_ts - query_start) / 1e6 AS txn_age_secs, left(query, 100) AS query
+FROM (SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY query_start ASC NULLS LAST, pid) AS r
+      FROM {SESSIONS_NOW} WHERE backend_xid IS NOT NULL OR backend_xmin IS NOT NULL)
+WHERE r <= 20
+"""
+
+
+def long_transactions(sessions: DataFrame, min_secs: int = 300) -> DataFrame:
+    """Per sample, sessions whose transaction is older than ``min_secs`` (they hold back vacuum)."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("xact_start"), F.col("sample_ts"))
+    rows = sessions.dropDuplicates().filter(F.col("xact_start").isNotNull() & (micros > min_secs * 1_000_000))
+    return rows.select(*SAMPLE, "pid", "usename", _age("xact_start").alias("xact_secs"),
+                       _age("query_start").alias("query_secs"), "state", F.substring("query", 1, 80).alias("query"))
+
+
+LONG_TRANSACTIONS_SQL = f"""
+SELECT cluster_id, sample_ts, pid, usename, epoch_us(sample_ts - xact_start) / 1e6 AS xact_secs,
+       epoch_us(sample_ts - query_start) / 1e6 AS query_secs, state, left(query, 80) AS query
+FROM {DISTINCT_SESSIONS} WHERE xact_start IS NOT NULL AND epoch_us(sample_ts - xact_start) > 300000000
+"""
+
+
+def session_uptime(sessions: DataFrame, as_of: AsOf = None, skip_type: str = "background writer") -> DataFrame:
+    """Sessions of the newest sample (but one backend type; an unknown type is left out too) with uptime and query age."""
+    rows = sessions_now(sessions, as_of).filter(F.col("backend_type") != skip_type)
+    return rows.select("cluster_id", "pid", "usename", "application_name", "state", "backend_type",
+                       _age("backend_start").alias("uptime_secs"), _age("query_start").alias("query_secs"))
+
+
+SESSION_UPTIME_SQL = f"""
+SELECT cluster_id, pid, usename, application_name, state, backend_type,
+       epoch_us(sample_ts - backend_start) / 1e6 AS uptime_secs,
+       epoch_us(sample_ts - query_start) / 1e6 AS query_secs
+FROM {SESSIONS_NOW} WHERE backend_type <> 'background writer'
+"""

@@ -72,6 +72,37 @@ WHERE r <= 20
 """
 
 
+# Statements of the statistics views themselves, left out of the seconds ranking.
+STATS_VIEWS = ("%pg_stat%",)
+
+
+def top_statement_seconds(stmts: DataFrame, as_of: AsOf = None, top: int = 20,
+                          exclude: Sequence[str] = STATS_VIEWS) -> DataFrame:
+    """Per cluster, the statements with most total execution time, in seconds, with cache-hit percent."""
+    rows = _base(stmts, as_of, exclude)
+    ranked = _by_cluster(rows, [F.col("total_exec_time").desc(), F.col("queryid").asc()], top)
+    return ranked.select(
+        "cluster_id", "queryid", "calls",
+        round_half_away(F.col("total_exec_time") / F.lit(1000.0), 2).alias("total_seconds"),
+        round_half_away(F.col("mean_exec_time") / F.lit(1000.0), 4).alias("mean_seconds"), "rows",
+        pct("shared_blks_hit", F.col("shared_blks_hit") + F.col("shared_blks_read")).alias("cache_hit_pct"),
+        _preview())
+
+
+TOP_STATEMENT_SECONDS_SQL = f"""
+SELECT cluster_id, queryid, calls,
+       round((total_exec_time / 1000.0)::DECIMAL(38,10), 2)::DECIMAL(38,2) AS total_seconds,
+       round((mean_exec_time / 1000.0)::DECIMAL(38,10), 4)::DECIMAL(38,4) AS mean_seconds, rows,
+       CASE WHEN shared_blks_hit + shared_blks_read > 0
+            THEN round(100.0 * shared_blks_hit::DECIMAL(38,10) / (shared_blks_hit + shared_blks_read), 2) END
+         AS cache_hit_pct,
+       left(query, 100) AS query_preview
+FROM (SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY total_exec_time DESC, queryid) AS r
+      FROM {LATEST} WHERE query NOT LIKE '%pg_stat%')
+WHERE r <= 20
+"""
+
+
 def _with_cluster_sums(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Attach per-cluster sums of ``cols`` (an aggregate joined back on cluster_id)."""
     sums = rows.groupBy("cluster_id").agg(*[F.sum(c).alias(f"_sum_{c}") for c in cols])

@@ -493,3 +493,114 @@ SELECT cluster_id, relid, sample_ts,
     f"  CASE WHEN {c} >= lag({c}) OVER w THEN {c} - lag({c}) OVER w WHEN lag({c}) OVER w IS NOT NULL THEN {c} END"
     f" AS {a}" for c, a in zip(COUNTERS, ("ins_delta", "upd_delta", "del_delta", "seq_scan_delta", "idx_scan_delta"))
 ) + "\nFROM h WINDOW w AS (PARTITION BY cluster_id, relid ORDER BY sample_ts)"
+
+
+# Pipeline tables whose index use is listed (names as in the monitored database).
+INDEX_USE_TABLES = ("entities", "group_memberships", "items", "entity_images", "personal_details", "phone_appdata",
+                    "message_application_data", "item_reactions", "entity_relations", "group_application_data")
+# Pipeline tables whose size and dead rows are listed: the same tables plus the country lookup.
+SIZE_TABLES = INDEX_USE_TABLES + ("countries",)
+
+
+def _names_in(names: Sequence[str]) -> Column:
+    return F.col("relname").isin(list(names))
+
+
+def _names_sql(names: Sequence[str]) -> str:
+    return ", ".join(f"'{n}'" for n in names)
+
+
+def index_usage_pct(tables: DataFrame, as_of: AsOf = None, names: Sequence[str] = INDEX_USE_TABLES) -> DataFrame:
+    """Chosen tables: sequential and index scans and the index share of scans (0 without scans or index)."""
+    rows = current_tables(tables, as_of).filter(_names_in(names))
+    seq, idx = F.col("seq_scan"), F.col("idx_scan")
+    share = F.when(seq + idx > 0, pct(idx, seq + idx)).otherwise(F.lit(0).cast("decimal(38,2)"))
+    return rows.select("cluster_id", "schemaname", F.col("relname").alias("table_name"), "seq_scan", "idx_scan",
+                       share.alias("index_usage_pct"), F.col("n_live_tup").alias("row_count"))
+
+
+INDEX_USAGE_PCT_SQL = f"""
+SELECT cluster_id, schemaname, relname AS table_name, seq_scan, idx_scan,
+       CASE WHEN seq_scan + idx_scan > 0
+            THEN round(100.0 * idx_scan::DECIMAL(38,10) / (seq_scan + idx_scan), 2)
+            ELSE 0 END::DECIMAL(38,2) AS index_usage_pct,
+       n_live_tup AS row_count
+FROM {LATEST} WHERE relname IN ({_names_sql(INDEX_USE_TABLES)})
+"""
+
+
+def size_and_bloat(tables: DataFrame, as_of: AsOf = None, names: Sequence[str] = SIZE_TABLES) -> DataFrame:
+    """Chosen tables: live and dead rows, dead percent of all rows (0 when no live row), maintenance times, size."""
+    rows = current_tables(tables, as_of).filter(_names_in(names))
+    d, lv = F.col("n_dead_tup"), F.col("n_live_tup")
+    dead = F.when(lv > 0, pct(d, lv + d)).otherwise(F.lit(0).cast("decimal(38,2)"))
+    return rows.select("cluster_id", "schemaname", F.col("relname").alias("table_name"),
+                       lv.alias("live_rows"), d.alias("dead_rows"), dead.alias("dead_pct"), "last_vacuum",
+                       "last_autovacuum", "last_analyze", "last_autoanalyze", "total_bytes")
+
+
+SIZE_AND_BLOAT_SQL = f"""
+SELECT cluster_id, schemaname, relname AS table_name, n_live_tup AS live_rows, n_dead_tup AS dead_rows,
+       CASE WHEN n_live_tup > 0 THEN round(100.0 * n_dead_tup::DECIMAL(38,10) / (n_live_tup + n_dead_tup), 2)
+            ELSE 0 END::DECIMAL(38,2) AS dead_pct,
+       last_vacuum, last_autovacuum, last_analyze, last_autoanalyze, total_bytes
+FROM {LATEST} WHERE relname IN ({_names_sql(SIZE_TABLES)})
+"""
+
+
+def dead_rows_over(tables: DataFrame, as_of: AsOf = None, min_dead: int = 10_000) -> DataFrame:
+    """Tables with more than ``min_dead`` dead rows, with dead percent of all rows and autovacuum history."""
+    rows = current_tables(tables, as_of).filter(F.col("n_dead_tup") > min_dead)
+    d, lv = F.col("n_dead_tup"), F.col("n_live_tup")
+    return rows.select("cluster_id", "schemaname", "relname", d, lv, pct(d, lv + d).alias("dead_pct"),
+                       "last_autovacuum", "autovacuum_count", "total_bytes")
+
+
+DEAD_ROWS_OVER_SQL = f"""
+SELECT cluster_id, schemaname, relname, n_dead_tup, n_live_tup,
+       CASE WHEN n_live_tup + n_dead_tup <> 0
+            THEN round(100.0 * n_dead_tup::DECIMAL(38,10) / (n_live_tup + n_dead_tup), 2) END AS dead_pct,
+       last_autovacuum, autovacuum_count, total_bytes
+FROM {LATEST} WHERE n_dead_tup > 10000
+"""
+
+
+def _whole_days_since(ts: str) -> Column:
+    """Whole days from ``ts`` to as_of: seconds rounded half up, then divided by 86400; 9999 when never."""
+    secs = F.floor((micros_between("as_of", ts) + F.lit(500_000)) / F.lit(1_000_000))
+    return F.coalesce(F.floor(secs / F.lit(86_400)), F.lit(9999)).cast("bigint")
+
+
+def table_detail(tables: DataFrame, as_of: AsOf = None, schemaname: str | None = None,
+                 relname: str | None = None) -> DataFrame:
+    """Per table (optionally one schema or name): rows, writes, HOT-update percent, sizes, vacuum ages in days."""
+    rows = current_tables(tables, as_of, with_time=True)
+    if schemaname is not None:
+        rows = rows.filter(F.col("schemaname") == schemaname)
+    if relname is not None:
+        rows = rows.filter(F.col("relname") == relname)
+    d, lv = F.col("n_dead_tup"), F.col("n_live_tup")
+    return rows.select(
+        "cluster_id", "schemaname", "relname", lv.alias("live_tuples"), d.alias("dead_tuples"),
+        pct(d, lv).alias("dead_pct"), "n_tup_ins", "n_tup_upd", "n_tup_del", "n_tup_hot_upd",
+        pct("n_tup_hot_upd", "n_tup_upd").alias("hot_update_pct"), "heap_bytes", "total_bytes",
+        _ts_text("last_vacuum").alias("last_manual_vacuum"), _ts_text("last_autovacuum").alias("last_autovacuum"),
+        _whole_days_since("last_vacuum").alias("days_since_manual_vacuum"),
+        _whole_days_since("last_autovacuum").alias("days_since_autovacuum"))
+
+
+TABLE_DETAIL_SQL = f"""
+SELECT cluster_id, schemaname, relname, n_live_tup AS live_tuples, n_dead_tup AS dead_tuples,
+       CASE WHEN n_live_tup <> 0 THEN round(100.0 * n_dead_tup::DECIMAL(38,10) / n_live_tup, 2) END AS dead_pct,
+       n_tup_ins, n_tup_upd, n_tup_del, n_tup_hot_upd,
+       CASE WHEN n_tup_upd <> 0 THEN round(100.0 * n_tup_hot_upd::DECIMAL(38,10) / n_tup_upd, 2) END
+         AS hot_update_pct,
+       heap_bytes, total_bytes,
+       coalesce(strftime(last_vacuum, '%Y-%m-%d %H:%M:%S'), 'NEVER') AS last_manual_vacuum,
+       coalesce(strftime(last_autovacuum, '%Y-%m-%d %H:%M:%S'), 'NEVER') AS last_autovacuum,
+       coalesce(floor(floor((epoch_us({AS_OF_SQL}) - epoch_us(last_vacuum) + 500000) / 1000000) / 86400),
+                9999)::BIGINT AS days_since_manual_vacuum,
+       coalesce(floor(floor((epoch_us({AS_OF_SQL}) - epoch_us(last_autovacuum) + 500000) / 1000000) / 86400),
+                9999)::BIGINT AS days_since_autovacuum
+FROM {LATEST}
+"""

@@ -78,3 +78,23 @@ def blocking_episodes(spark: SparkSession, base: str) -> DataFrame:
 
 def monitor_session_summary(spark: SparkSession, base: str) -> DataFrame:
     return ss.monitor_session_summary(_s(spark, base))
+
+
+def blocked_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return ss.blocked_sessions(_s(spark, base))
+
+
+def waiting_locks(spark: SparkSession, base: str) -> DataFrame:
+    return ss.waiting_locks(_l(spark, base), _s(spark, base))
+
+
+def open_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return ss.open_transactions(_s(spark, base))
+
+
+def long_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return ss.long_transactions(_s(spark, base))
+
+
+def session_uptime(spark: SparkSession, base: str) -> DataFrame:
+    return ss.session_uptime(_s(spark, base))

@@ -74,3 +74,7 @@ def statements_touching_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
     return s.latency_percentiles(_stmts(spark, base))
+
+
+def top_statement_seconds(spark: SparkSession, base: str) -> DataFrame:
+    return s.top_statement_seconds(_stmts(spark, base))

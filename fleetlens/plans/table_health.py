@@ -94,3 +94,19 @@ def counter_deltas(spark: SparkSession, base: str) -> DataFrame:
 
 def effective_vacuum_options(spark: SparkSession, base: str) -> DataFrame:
     return t.effective_vacuum_options(_tables(spark, base), read_table(spark, base, "setting_samples"))
+
+
+def index_usage_pct(spark: SparkSession, base: str) -> DataFrame:
+    return t.index_usage_pct(_tables(spark, base))
+
+
+def size_and_bloat(spark: SparkSession, base: str) -> DataFrame:
+    return t.size_and_bloat(_tables(spark, base))
+
+
+def dead_rows_over(spark: SparkSession, base: str) -> DataFrame:
+    return t.dead_rows_over(_tables(spark, base))
+
+
+def table_detail(spark: SparkSession, base: str) -> DataFrame:
+    return t.table_detail(_tables(spark, base))
