@@ -40,6 +40,7 @@ FLEET_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
     "latency_bands": lambda t, a: sm.latency_bands(t[S], a),
     "row_volume_bands": lambda t, a: sm.row_volume_bands(t[S], a),
     "statements_touching_tables": lambda t, a: sm.statements_touching_tables(t[S], a),
+    "top_statement_seconds": lambda t, a: sm.top_statement_seconds(t[S], a),
     "bloat_summary": lambda t, a: th.bloat_summary(t[T], a),
     "top_bloated_tables": lambda t, a: th.top_bloated_tables(t[T], a),
     "effective_vacuum_options": lambda t, a: th.effective_vacuum_options(t[T], t[SET], a),
@@ -57,6 +58,10 @@ FLEET_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
     "fragmentation_risk": lambda t, a: th.fragmentation_risk(t[T], a),
     "seqscan_suspects": lambda t, a: th.seqscan_suspects(t[T], a),
     "hot_update_share": lambda t, a: th.hot_update_share(t[T], a),
+    "index_usage_pct": lambda t, a: th.index_usage_pct(t[T], a),
+    "size_and_bloat": lambda t, a: th.size_and_bloat(t[T], a),
+    "dead_rows_over": lambda t, a: th.dead_rows_over(t[T], a),
+    "table_detail": lambda t, a: th.table_detail(t[T], a),
     "index_size_share": lambda t, a: ix.index_size_share(t[I], t[T], a),
     "unused_indexes": lambda t, a: ix.unused_indexes(t[I], a),
     "low_usage_indexes": lambda t, a: ix.low_usage_indexes(t[I], a),
@@ -71,6 +76,8 @@ FLEET_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
     "longest_lock_holders": lambda t, a: ss.longest_lock_holders(t[SE], t[L], a),
     "table_write_activity": lambda t, a: ss.table_write_activity(t[SE], t[L], t[T], a),
     "maintenance_sessions": lambda t, a: ss.maintenance_sessions(t[SE], a),
+    "open_transactions": lambda t, a: ss.open_transactions(t[SE], a),
+    "session_uptime": lambda t, a: ss.session_uptime(t[SE], a),
     "settings_assessment": lambda t, a: st.settings_assessment(t[SET], a),
     "recommended_settings": lambda t, a: st.recommended_settings(t[SET], a),
     "settings_drift": lambda t, a: st.settings_drift(t[SET], a),
