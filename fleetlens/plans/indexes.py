@@ -42,3 +42,11 @@ def large_indexes(spark: SparkSession, base: str) -> DataFrame:
 
 def index_health_per_table(spark: SparkSession, base: str) -> DataFrame:
     return ix.index_health_per_table(_tables(spark, base), _indexes(spark, base))
+
+
+def index_column_list(spark: SparkSession, base: str) -> DataFrame:
+    return ix.index_column_list(_indexes(spark, base))
+
+
+def index_listing(spark: SparkSession, base: str) -> DataFrame:
+    return ix.index_listing(_indexes(spark, base))

@@ -47,3 +47,11 @@ def health_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 def constraint_reports(spark: SparkSession, base: str) -> DataFrame:
     return st.constraint_reports(_t(spark, base, "table_samples"), _t(spark, base, "index_samples"))
+
+
+def settings_subset(spark: SparkSession, base: str) -> DataFrame:
+    return st.settings_subset(_t(spark, base, "setting_samples"))
+
+
+def timeout_vs_bloat(spark: SparkSession, base: str) -> DataFrame:
+    return st.timeout_vs_bloat(_t(spark, base, "setting_samples"), _t(spark, base, "table_samples"))
