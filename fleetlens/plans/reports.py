@@ -21,7 +21,7 @@ from fleetlens.operators import statements as sm
 from fleetlens.operators import table_health as th
 from fleetlens.session import store_dir
 from fleetlens.sources.schemas import SNAPSHOT_TABLES
-from fleetlens.sources.tables import AsOf, read_table
+from fleetlens.sources.tables import AsOf, latest, latest_sample, read_table
 from fleetlens.streaming import jobs
 
 Tables = Mapping[str, DataFrame]
@@ -101,14 +101,51 @@ def _as_of_text(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y-%m-%dT%H:%M:%S.%f")
 
 
+# Object keys of the snapshot tables whose reports read only the newest row of each object.
+OBJECT_KEYS = {S: ["cluster_id", "queryid"], T: ["cluster_id", "relid"], I: ["cluster_id", "indexrelid"],
+               SET: ["cluster_id", "name"]}
+
+
+def current_snapshot(tables: Tables, as_of: dt.datetime, parallel: int = 8) -> dict[str, DataFrame]:
+    """The part of each snapshot history the report set reads, as of ``as_of``.
+
+    Statement, table, index and setting reports read the newest row of each
+    object; session and lock reports read the newest session sample of each
+    cluster. Each history is reduced to exactly those rows once, so the
+    report set scans each history once instead of once per report. The
+    reduced tables (one row per object, or one sample per cluster) are
+    checkpointed into the shared checkpoint folder, several at once from
+    driver threads; without a checkpoint folder they are cached instead.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from fleetlens.session import lineage_cut
+
+    out: dict[str, DataFrame] = {}
+    for name, keys in OBJECT_KEYS.items():
+        if name in tables:
+            out[name] = latest(tables[name], keys, as_of=as_of)
+    if SE in tables:
+        out[SE] = latest_sample(tables[SE], as_of=as_of, distinct=False)
+        if L in tables:
+            times = out[SE].select("cluster_id", "sample_ts").distinct()
+            out[L] = tables[L].join(times, ["cluster_id", "sample_ts"], "left_semi")
+    cut = lineage_cut(next(iter(tables.values())).sparkSession) or (lambda df: df.cache())
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        done = list(pool.map(cut, out.values()))
+    return dict(zip(out, done))
+
+
 def run_reports(spark: SparkSession, tables: Tables, store: str, as_of: AsOf = None,
                 reports: Mapping[str, Callable[[Tables, AsOf], DataFrame]] = FLEET_REPORTS,
                 parallel: int = 8) -> DataFrame:
     """Write every report as of ``as_of`` (default: newest sample) and return (report, as_of, rows).
 
-    Reports are independent, so up to ``parallel`` of them are submitted at
-    once from driver threads; the scheduler interleaves their stages on the
-    executors instead of leaving cores idle between small jobs.
+    The histories are first reduced to the rows the reports read
+    (``current_snapshot``). Reports are independent, so up to ``parallel`` of
+    them are submitted at once from driver threads; the scheduler interleaves
+    their stages on the executors instead of leaving cores idle between small
+    jobs.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -117,6 +154,7 @@ def run_reports(spark: SparkSession, tables: Tables, store: str, as_of: AsOf = N
     elif isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     text = _as_of_text(as_of)
+    tables = {**tables, **current_snapshot(tables, as_of, parallel)}
 
     def write(item: tuple[str, Callable[[Tables, AsOf], DataFrame]]) -> DataFrame:
         name, build = item
