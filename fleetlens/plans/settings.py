@@ -55,3 +55,7 @@ def settings_subset(spark: SparkSession, base: str) -> DataFrame:
 
 def timeout_vs_bloat(spark: SparkSession, base: str) -> DataFrame:
     return st.timeout_vs_bloat(_t(spark, base, "setting_samples"), _t(spark, base, "table_samples"))
+
+
+def settings_change_risk(spark: SparkSession, base: str) -> DataFrame:
+    return st.settings_change_risk(_t(spark, base, "setting_samples"), _t(spark, base, "session_samples"))
