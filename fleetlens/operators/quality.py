@@ -231,7 +231,7 @@ def entity_inserts_per_minute(entities: DataFrame, as_of: AsOf = None, hours: in
     """Entity rows created per minute in the last ``hours`` before as_of, all statuses."""
     rows = with_as_of(entities, entities, CT, as_of).filter(
         F.col(CT) > F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(hours)))
-    return (rows.groupBy(F.date_trunc("minute", CT).alias("minute"))
+    return (rows.groupBy(F.date_trunc("minute", CT).cast("timestamp_ntz").alias("minute"))
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("type").alias("distinct_types"),
                  F.count_if(F.col("type") == "group").alias("groups"),
                  F.count_if(F.col("type") == "member").alias("members"))
@@ -431,7 +431,7 @@ def classification_rate(entities: DataFrame, as_of: AsOf = None, hours: int = 24
     """Entities updated per hour in the last ``hours``, with classification coverage."""
     rows = with_as_of(entities, entities, UT, as_of).filter(
         F.col(UT) > F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(hours)))
-    return (rows.groupBy(F.date_trunc("hour", UT).alias("hour"))
+    return (rows.groupBy(F.date_trunc("hour", UT).cast("timestamp_ntz").alias("hour"))
             .agg(F.count(F.lit(1)).alias("updated"),
                  F.count("classifications").alias("with_classifications"),
                  F.count("sub_classifications").alias("with_sub_classifications"))
@@ -471,7 +471,7 @@ def deletions_per_hour(entities: DataFrame, as_of: AsOf = None, hours: int = 24)
     """Deleted versus active entities per hour of last update in the last ``hours``."""
     rows = with_as_of(entities, entities, UT, as_of).filter(
         F.col(UT) > F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(hours)))
-    return (rows.groupBy(F.date_trunc("hour", UT).alias("hour"))
+    return (rows.groupBy(F.date_trunc("hour", UT).cast("timestamp_ntz").alias("hour"))
             .agg(F.count_if(F.col("status") == DELETED).alias("deleted"),
                  F.count_if(F.col("status") == "1").alias("active"))
             .orderBy("hour"))

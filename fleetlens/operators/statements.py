@@ -349,7 +349,7 @@ def _call_deltas(stmts: DataFrame, as_of: AsOf) -> DataFrame:
     w = Window.partitionBy(*KEY).orderBy("sample_ts")
     rows = _history(stmts, as_of).select(*KEY, "sample_ts", "calls").withColumn("_prev", F.lag("calls").over(w))
     return rows.filter(F.col("_prev").isNotNull()).select(
-        *KEY, F.date_trunc("hour", "sample_ts").alias("hour"), _delta("calls", "_prev").alias("_d"))
+        *KEY, F.date_trunc("hour", "sample_ts").cast("timestamp_ntz").alias("hour"), _delta("calls", "_prev").alias("_d"))
 
 
 def statement_timeline(stmts: DataFrame, as_of: AsOf = None) -> DataFrame:
