@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions import pct, round_ratio, top_per, trimmed_int
@@ -98,7 +99,8 @@ def test_lock_wait_tree_depth_limit(spark):
     assert max(got.values()) == 10
 
 
-def test_late_in_arrival_order_matches_running_max(spark):
+@pytest.mark.parametrize("block_buckets", [1, 16, 4096])
+def test_late_in_arrival_order_matches_running_max(spark, block_buckets):
     rnd = random.Random(7)
     start = dt.datetime(2026, 1, 1)
     rows = []
@@ -108,7 +110,7 @@ def test_late_in_arrival_order_matches_running_max(spark):
         rows.append((i, ct, event))
     df = spark.createDataFrame(rows, "id bigint, system_creation_time timestamp_ntz, timestamp bigint")
     got = {r.id: r._late for r in late_in_arrival_order(df, "timestamp", ["system_creation_time", "id"], 6 * 3600,
-                                                         seen_before=1_700_020_000).collect()}
+                                                         seen_before=1_700_020_000, block_buckets=block_buckets).collect()}
     seen, want = 1_700_020_000, {}
     for i, ct, event in sorted(rows, key=lambda r: (r[1], r[0])):
         want[i] = event < seen - 6 * 3600
