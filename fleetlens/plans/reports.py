@@ -222,7 +222,8 @@ def run_report_stream(spark: SparkSession, base: str, store: str, checkpoint: st
         before = last_period(batch_id)
         if before is not None and period <= before:
             return
-        run_reports(spark, snapshot_tables(spark, base), store, newest)
+        index = run_reports(spark, snapshot_tables(spark, base), store, newest)
+        index.write.mode("overwrite").parquet(f"{store.rstrip('/')}/_index/batch={batch_id}")
         spark.createDataFrame([(period, _as_of_text(newest))], "period bigint, as_of string").write.mode(
             "overwrite").parquet(f"{runs}/batch={batch_id}")
 
@@ -230,14 +231,14 @@ def run_report_stream(spark: SparkSession, base: str, store: str, checkpoint: st
 
 
 def full_report_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the report stream over the tables under ``base``; return (report, as_of, rows) of every run.
+
+    Each run writes its index beside the reports (``_index/batch=<id>``,
+    replaced when a batch is replayed), so the result is read back from
+    there instead of re-planning every report.
+    """
     store = store_dir(spark, "report_stream", base)
     run_report_stream(spark, base, store, f"{store}/_checkpoint")
     runs = spark.read.parquet(f"{store}/_runs").select("as_of").distinct()
-    index = None
-    tables = snapshot_tables(spark, base)
-    for name, build in FLEET_REPORTS.items():
-        schema = build(tables, None).withColumn("as_of", F.lit("")).schema
-        rows = (spark.read.schema(schema).parquet(f"{store}/{name}").join(runs, "as_of", "left_semi").groupBy("as_of")
-                .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "as_of", "rows"))
-        index = rows if index is None else index.unionByName(rows)
-    return index
+    index = spark.read.schema("report string, as_of string, rows bigint, batch bigint").parquet(f"{store}/_index")
+    return index.join(runs, "as_of", "left_semi").select("report", "as_of", "rows")

@@ -30,3 +30,16 @@ def test_report_store_round_trip_and_rerun(spark):
         assert spark_rows(stored) == spark_rows(direct), name
     again = sorted(tuple(r) for r in reports.run_reports(spark, tables, store).collect())
     assert again == first
+
+
+def test_report_stream_index_matches_reports_and_resumes(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    spark.conf.set("spark.fleetlens.store.dir", tempfile.mkdtemp(prefix="report-stream-"))
+    first = sorted(tuple(r) for r in reports.full_report_stream(spark, base).collect())
+    assert {r[0] for r in first} == set(reports.FLEET_REPORTS)
+    assert len({r[1] for r in first}) == 1
+    tables = reports.snapshot_tables(spark, base)
+    as_of = reports.newest_sample(tables)
+    counts = {name: build(tables, as_of).count() for name, build in reports.FLEET_REPORTS.items()}
+    assert {r[0]: r[2] for r in first} == counts
+    assert sorted(tuple(r) for r in reports.full_report_stream(spark, base).collect()) == first
