@@ -6,7 +6,7 @@ stages but the last return the columns they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.byte_pairs import encode_texts, vocabulary_file
@@ -29,7 +29,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one of smallest id.
 
-    Texts without a word belong to no group and stay. Of rows equal in id and text one stays.
+    Texts without a word belong to no group and stay. Of rows equal in id and text one stays, empty ones included.
     """
     # The id alone may be null or repeated; with a hash of the text it tells rows apart that differ.
     text_hash = fresh(docs, "text_hash")
@@ -38,12 +38,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     found = stored(near_duplicates(hashed, keep=[text_hash]).select(row.alias("row"), "class_key").where("class_key is not null"))
     first = found.groupBy("class_key").agg(F.min("row").alias("first"))
     dropped = stored(found.join(first, "class_key").where("row <> first").select("row").distinct())
-    repeated = stored(found.groupBy("row").count().where("count > 1").select("row"))
-    name = fresh(hashed, "row")
-    dropped, repeated = dropped.withColumnRenamed("row", name), repeated.withColumnRenamed("row", name)
-    rest = hashed.withColumn(name, row).join(dropped, name, "left_anti")
-    once = rest.join(repeated, name, "left_semi").dropDuplicates([name])
-    return rest.join(repeated, name, "left_anti").union(once).select(*(named(rest, c) for c in docs.columns))
+    name, nth = fresh(hashed, "row"), fresh(hashed, "nth")
+    rest = hashed.withColumn(name, row).join(dropped.withColumnRenamed("row", name), name, "left_anti")
+    rest = rest.withColumn(nth, F.row_number().over(Window.partitionBy(name).orderBy(text_hash))).where(F.col(nth) == 1)
+    return rest.select(*(named(rest, c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,13 +5,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.llm.words import batches as ranges
 from fleetlens.session import store_dir
 
+SLICE_CHARS = 4_000_000
+FIELD_BITS = 1 << 24
+
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under the folder ``base``."""
@@ -43,11 +49,17 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
+def _slices(batch: pa.RecordBatch, text: int) -> Iterable[pa.RecordBatch]:
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
+    return (batch.slice(start, end - start) for start, end in (ranges(sizes, SLICE_CHARS) if sizes else [(0, 0)]))
+
+
 def per_text(df: DataFrame, keep: Sequence[str], text: str, fields: Sequence[T.StructField],
              work: Callable[[list[str | None]], Iterable[Sequence]]) -> DataFrame:
     """The columns ``keep`` of every row, and the columns ``fields`` that ``work`` makes of its text.
 
-    ``work`` gets the texts of one Arrow batch (None where null) and returns one sequence for each field.
+    ``work`` gets some of the texts (None where null) and returns one sequence for each field. It gets about SLICE_CHARS
+    at a time, so what a worker holds doesn't depend on the number of rows in an Arrow batch.
     """
     at = [*keep].index(text) if text in keep and dict(df.dtypes)[text] == "string" else len(keep)
     rows = df.select(*(named(df, c) for c in keep), *([named(df, text).cast("string").alias("_text_")] if at == len(keep) else []))
@@ -57,7 +69,7 @@ def per_text(df: DataFrame, keep: Sequence[str], text: str, fields: Sequence[T.S
         from pyspark.sql.pandas.types import to_arrow_schema
 
         types = to_arrow_schema(schema)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole, at)):
             kept = batch.columns[:len(keep)]
             made = work(batch.columns[at].to_pylist())
             arrays = [*kept, *(pa.array(v, type=f.type) for v, f in zip(made, list(types)[len(kept):], strict=True))]
@@ -66,6 +78,30 @@ def per_text(df: DataFrame, keep: Sequence[str], text: str, fields: Sequence[T.S
     return rows.mapInArrow(run, schema)
 
 
+def slots(hashes: np.ndarray) -> np.ndarray:
+    """Place of each 64-bit hash in a bit field."""
+    return (hashes.view(np.uint64) >> np.uint64(40)).astype(np.int64) % FIELD_BITS
+
+
+class BitField:
+    """Which hashes a long column may hold: a field of fixed size, however many rows there are.
+
+    It spares a shuffle of what can't match; some of what passes doesn't match either, so an exact join follows.
+    """
+
+    def __init__(self, df: DataFrame, column: str) -> None:
+        places = df.select(F.pmod(F.shiftrightunsigned(column, 40), F.lit(FIELD_BITS)).alias("slot"))
+        rows = places.groupBy(F.expr("slot div 8").alias("byte")).agg(F.expr("bit_or(shiftleft(1, cast(slot % 8 as int)))").alias("bits"))
+        field = np.zeros(FIELD_BITS // 8, np.uint8)
+        for row in rows.toLocalIterator():
+            field[row.byte] = row.bits
+        self._shared = df.sparkSession.sparkContext.broadcast(field)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        at = slots(hashes)
+        return (self._shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
 def share(key: Column, fraction: float) -> Column:
     """True for about that fraction of keys, the same ones in every run."""
     return F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(fraction * 1_000_000)
@@ -79,8 +115,6 @@ def per_group(df: DataFrame, key: str, schema: T.StructType, work: Callable[[pa.
     """
 
     def run(batches):
-        import numpy as np
-
         waiting: list[pa.RecordBatch] = []
         last = None
         for batch in batches:

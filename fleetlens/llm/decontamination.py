@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.common import named, per_text, stored, table
+from fleetlens.llm.common import BitField, named, per_text, stored, table
 from fleetlens.llm.words import batches, ngrams, words_of
 
 GRAM = 5
-FILTER_BITS = 1 << 24
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -58,11 +57,7 @@ def _item_prints(texts: list[str | None], window: int):
         yield n, np.unique(prints).view(np.int64)
 
 
-def _slot(prints: np.ndarray) -> np.ndarray:
-    return (prints.view(np.uint64) >> np.uint64(40)).astype(np.int64) % FILTER_BITS
-
-
-def _suspects(texts: list[str | None], window: int, lengths: list[int], present: np.ndarray):
+def _suspects(texts: list[str | None], window: int, lengths: list[int], present: BitField):
     """Number of words, and the fingerprints that may be an item's, of each text."""
     counts, prints = [], []
     for start, end in batches([len(t or "") for t in texts]):
@@ -72,8 +67,7 @@ def _suspects(texts: list[str | None], window: int, lengths: list[int], present:
             runs = ngrams(found.hashes, n)
             whole = np.searchsorted(found.first, np.arange(len(runs)), "right") == np.searchsorted(found.first, np.arange(n - 1, len(runs) + n - 1), "right")
             places, hashes = np.concatenate([places, np.flatnonzero(whole)]), np.concatenate([hashes, runs[whole]])
-        slots = _slot(hashes)
-        maybe = (present[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+        maybe = present.may_hold(hashes)
         places, hashes = places[maybe], hashes[maybe].view(np.int64)
         order = np.argsort(places, kind="stable")
         cuts = np.searchsorted(places[order], found.first)
@@ -128,16 +122,11 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
                       lambda texts: zip(*_item_prints(texts, window), strict=True) if texts else [[], []])
     prints = stored(prints.select(named(prints, item_key).cast("string").alias("item"), "words", F.explode("prints").alias("print")))
     # What documents are first held against is a bit field of a fixed size, however many items there are.
-    slots = prints.select(F.pmod(F.shiftrightunsigned("print", 40), F.lit(FILTER_BITS)).alias("slot"))
-    set_bytes = slots.groupBy(F.expr("slot div 8").alias("byte")).agg(F.expr("bit_or(shiftleft(1, cast(slot % 8 as int)))").alias("bits"))
-    present = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in set_bytes.toLocalIterator():
-        present[row.byte] = row.bits
+    present = BitField(prints, "print")
     lengths = [r.words for r in prints.where(F.col("words") < window).select("words").distinct().collect()]
     docs = docs.select(named(docs, key).alias("_id"), named(docs, text).cast("string").alias("_text")).withColumn("text_hash", F.xxhash64("_text"))
-    bits = docs.sparkSession.sparkContext.broadcast(present)
     counted = stored(per_text(docs, ["_id", "text_hash"], "_text", [T.StructField("n_words", T.LongType()), T.StructField("prints", T.ArrayType(T.LongType()))],
-                              lambda texts: _suspects(texts, window, lengths, bits.value)))
+                              lambda texts: _suspects(texts, window, lengths, present)))
     pairs = counted.where("prints is not null").select("_id", "text_hash", F.explode("prints").alias("print")).join(
         prints.select("item", "print"), "print").select("_id", "text_hash", "item").distinct()
     suspects = pairs.select("_id", "text_hash").distinct()

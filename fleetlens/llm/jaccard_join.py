@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.common import named, per_group, per_text, stored, table
+from fleetlens.llm.common import BitField, named, per_group, per_text, stored, table
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.words import batches, mix, ngrams, words_of
 
@@ -66,10 +66,6 @@ def _sketches(texts: list[str | None], words: int, runs: int):
     return keys, paths, spares
 
 
-def _split(rows: list[tuple], width: int) -> list[list]:
-    return [[row[i] for row in rows] for i in range(width)]
-
-
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """Number of common elements of every two sets."""
     out = np.zeros((len(sets), len(sets)), dtype=np.float32)
@@ -142,13 +138,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     groups = rows.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("members"))
     groups = groups.where("size > 1").groupBy("size", "members").agg(F.min("node").alias("node")).drop("members")
     rows = stored(rows.join(groups, "node"))
-    involved = rows.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes")).join(found.drop("paths", "spare"), "key")
-    texts = docs.select(named(docs, key).alias("_id"), named(docs, text).alias("_text"))
-    texts = texts.join(involved, texts["_id"].eqNullSafe(involved["first_id"]))
-    grams = per_text(texts, ["key", "nodes", "copies"], "_text",
-                     [T.StructField("found", T.LongType()), T.StructField("grams", T.BinaryType())],
-                     lambda t: _split([(k, g.tobytes()) for k, g in _shingles(t, words)], 2))
-    grams = grams.where("found = key").drop("found").dropDuplicates(["key"])
+    involved = stored(rows.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes")).join(found.select("key", "copies"), "key"))
+    grams = _grams(docs, key, text, words, involved).join(involved, "key")
     links = stored(_links(rows, grams, threshold))
     joined = connected_components(links.select(F.col("key").alias("a"), F.col("low").alias("b")))
     near = links.groupBy("key").agg(F.sum("links").alias("links"))
@@ -164,6 +155,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                       F.coalesce("copies", F.lit(1)).cast("long").alias("copies"), F.col("class_key"))
 
 
+def _grams(docs: DataFrame, key: str, text: str, words: int, involved: DataFrame) -> DataFrame:
+    """The n-gram hashes of each text that shares a bucket, once for each key; other texts aren't sent anywhere."""
+    field = BitField(involved, "key")
+
+    def work(texts):
+        keys, grams = [], []
+        for found, own in _shingles(texts, words):
+            wanted = found is not None and field.may_hold(np.array([found])).all()
+            keys.append(found if wanted else None)
+            grams.append(own.tobytes() if wanted else None)
+        return keys, grams
+
+    made = per_text(docs, [], text, [T.StructField("key", T.LongType()), T.StructField("grams", T.BinaryType())], work)
+    return made.where("key is not null").groupBy("key").agg(F.first("grams").alias("grams"))
+
+
 def _buckets(found: DataFrame, further: int = 2) -> DataFrame:
     """Columns ``node`` and ``key``: the texts of each bucket, after splitting large buckets up to ``further`` times more."""
     rows = stored(found.select("key", F.explode("paths").alias("node")))

@@ -10,7 +10,7 @@ from fleetlens.llm.words import batches
 # Before a space and a character that is white space to no library: tokenizers always start a new word there.
 _CUT = re.compile("(?= [!-~¡-ᙿ、-퟿])")
 
-CACHED_PIECES = 700_000
+CACHED_PIECES = 250_000
 
 
 class PieceCache:
