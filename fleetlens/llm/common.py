@@ -49,7 +49,7 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
-def _slices(batch: pa.RecordBatch, text: int) -> Iterable[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: int) -> Iterable[pa.RecordBatch]:
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
     return (batch.slice(start, end - start) for start, end in (ranges(sizes, SLICE_CHARS) if sizes else [(0, 0)]))
 
@@ -69,7 +69,7 @@ def per_text(df: DataFrame, keep: Sequence[str], text: str, fields: Sequence[T.S
         from pyspark.sql.pandas.types import to_arrow_schema
 
         types = to_arrow_schema(schema)
-        for batch in (part for whole in batches for part in _slices(whole, at)):
+        for batch in (part for whole in batches for part in slices(whole, at)):
             kept = batch.columns[:len(keep)]
             made = work(batch.columns[at].to_pylist())
             arrays = [*kept, *(pa.array(v, type=f.type) for v, f in zip(made, list(types)[len(kept):], strict=True))]

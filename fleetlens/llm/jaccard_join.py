@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.common import BitField, named, per_group, per_text, stored, table
-from fleetlens.llm.components import connected_components
+from fleetlens.llm.bucket_join import BUCKET_ROWS, classes_of, links_in, memberships, with_classes, without_repeats
+from fleetlens.llm.common import BitField, named, per_text, stored, table
 from fleetlens.llm.words import batches, mix, ngrams, words_of
 
 SPLITS = 3
 SPARE = 16
-BUCKET_ROWS = 1000
 
 
 def _shingles(texts: list[str | None], words: int):
@@ -85,34 +84,11 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _link_bucket(bucket: pa.Table, threshold: float) -> pa.Table:
-    """Links of each member that no earlier bucket has counted, and the smallest key it is joined to here."""
-    keys = bucket.column("key").to_numpy()
+def _similar(bucket: pa.Table, threshold: float) -> np.ndarray:
     sets = [np.unique(np.frombuffer(s, dtype=np.uint64)) for s in bucket.column("grams").to_pylist()]
     sizes = np.array([len(s) for s in sets])
     common = _shared(sets)
-    linked = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
-    np.fill_diagonal(linked, False)
-    side = bucket.column("side").to_numpy()
-    if bucket.column("crossed")[0].as_py():
-        linked &= side[:, None] != side[None, :]
-    # Two texts may meet in several buckets; the smallest bucket they share counts the link.
-    here, counted, others = bucket.column("node")[0].as_py(), linked.copy(), {}
-    for i, nodes in enumerate(bucket.column("nodes").to_pylist()):
-        for node in nodes:
-            if node < here:
-                others.setdefault(node, []).append(i)
-    for members in others.values():
-        if len(members) > 1:
-            counted[np.ix_(members, members)] = False
-    links = counted @ bucket.column("copies").to_numpy().astype(np.float64)
-    low = keys.copy()
-    while True:
-        new = np.minimum(low, np.array([low[row].min(initial=k) for row, k in zip(linked, low, strict=True)]))
-        if (new == low).all():
-            break
-        low = new
-    return pa.table({"key": keys, "links": links.astype(np.int64), "low": low})
+    return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, threshold: float = 0.8,
@@ -133,26 +109,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         F.count("*").alias("copies"), F.min(named(sketches, key)).alias("first_id"),
         F.first("_paths").alias("paths"), F.first("_spare").alias("spare"))
     found = stored(found)
-    rows = _buckets(found)
-    # Buckets with the same members as another would only repeat its work.
-    groups = rows.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("members"))
-    groups = groups.where("size > 1").groupBy("size", "members").agg(F.min("node").alias("node")).drop("members")
-    rows = stored(rows.join(groups, "node"))
-    involved = stored(rows.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes")).join(found.select("key", "copies"), "key"))
-    grams = _grams(docs, key, text, words, involved).join(involved, "key")
-    links = stored(_links(rows, grams, threshold))
-    joined = connected_components(links.select(F.col("key").alias("a"), F.col("low").alias("b")))
-    near = links.groupBy("key").agg(F.sum("links").alias("links"))
-    classes = found.select("key", "copies", "first_id").join(near, "key", "left").join(
-        joined.select(F.col("id").alias("key"), "component"), "key", "left").select(
-        "key", "copies", "first_id", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "key").alias("class_key"))
-    named_classes = classes.groupBy("class_key").agg(F.min("first_id").alias("class_id"))
-    classes = classes.drop("first_id").join(named_classes, "class_key")
-    out = sketches.drop("_paths", "_spare").join(classes, sketches["_key"] == classes["key"], "left")
-    return out.select(named(sketches, key), *(named(sketches, c) for c in keep),
-                      F.when(F.col("_key").isNull(), named(sketches, key)).otherwise(F.col("class_id")).alias("class_id"),
-                      F.coalesce(F.col("copies") - 1 + F.col("links"), F.lit(0)).cast("long").alias("n_links"),
-                      F.coalesce("copies", F.lit(1)).cast("long").alias("copies"), F.col("class_key"))
+    rows = without_repeats(_buckets(found))
+    involved = memberships(rows, found)
+    links = links_in(rows, _grams(docs, key, text, words, involved).join(involved, "key"), lambda bucket: _similar(bucket, threshold))
+    return with_classes(sketches.drop("_paths", "_spare"), "_key", classes_of(found, links), key, keep)
 
 
 def _grams(docs: DataFrame, key: str, text: str, words: int, involved: DataFrame) -> DataFrame:
@@ -188,18 +148,6 @@ def _buckets(found: DataFrame, further: int = 2) -> DataFrame:
     return rows.select("node", "key") if done is None else done.select("node", "key").union(rows.select("node", "key"))
 
 
-def _links(rows: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
-    """Brute-force comparison inside buckets; one of more than BUCKET_ROWS texts is compared block against block."""
-    blocks = F.ceil(F.col("size") / BUCKET_ROWS).cast("int")
-    placed = rows.withColumn("blocks", blocks).withColumn("side", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.withColumn("bucket", F.xxhash64("node", F.least("side", "other"), F.greatest("side", "other")))
-    placed = placed.withColumn("crossed", F.col("side") != F.col("other"))
-    schema = T.StructType([T.StructField(n, T.LongType()) for n in ("key", "links", "low")])
-    return per_group(placed.select("key", "node", "side", "crossed", "bucket").join(grams, "key"), "bucket", schema,
-                     lambda bucket: [_link_bucket(bucket, threshold)])
-
-
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Class and number of links of every document: five-word n-grams, similarity 0.8 or more."""
     return near_duplicates(table(spark, base, "documents"))
