@@ -79,8 +79,8 @@ def per_text(df: DataFrame, keep: Sequence[str], text: str, fields: Sequence[T.S
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
-    """Place of each 64-bit hash in a bit field."""
-    return (hashes.view(np.uint64) >> np.uint64(40)).astype(np.int64) % FIELD_BITS
+    """Place of each 64-bit hash in a bit field: its low bits, as hashes chosen for being small have equal high bits."""
+    return hashes.view(np.int64) % FIELD_BITS
 
 
 class BitField:
@@ -90,7 +90,7 @@ class BitField:
     """
 
     def __init__(self, df: DataFrame, column: str) -> None:
-        places = df.select(F.pmod(F.shiftrightunsigned(column, 40), F.lit(FIELD_BITS)).alias("slot"))
+        places = df.select(F.pmod(F.col(column), F.lit(FIELD_BITS)).alias("slot"))
         rows = places.groupBy(F.expr("slot div 8").alias("byte")).agg(F.expr("bit_or(shiftleft(1, cast(slot % 8 as int)))").alias("bits"))
         field = np.zeros(FIELD_BITS // 8, np.uint8)
         for row in rows.toLocalIterator():
