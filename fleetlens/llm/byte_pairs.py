@@ -229,7 +229,7 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         words, counts = [], []
         for text in texts:
-            if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            if text[1:].isalpha() and text[0] == " " or text.isalpha():
                 words.append(text)
                 counts.append(1)
             else:
