@@ -124,5 +124,5 @@ def trimmed_int(c: str | Column) -> Column:
     Only an optional sign and digits count; values outside the int range are NULL.
     """
     t = F.trim(col_of(c))
-    big = F.when(t.rlike(r"^[+-]?[0-9]{1,12}$"), t.cast(DEC0))
+    big = F.when(t.rlike(r"^[+-]?0*[0-9]{1,12}$"), t.cast(DEC0))
     return F.when((big >= F.lit(-2147483648)) & (big <= F.lit(2147483647)), big.cast("int"))

@@ -49,7 +49,7 @@ def active_sessions(sessions: DataFrame, as_of: AsOf = None, preview: int = 200)
     """Sessions not idle in the newest sample, with statement and transaction age in seconds."""
     rows = sessions_now(sessions, as_of).filter(F.col("state") != "idle")
     return rows.select("cluster_id", "pid", "usename", "state", _age("query_start").alias("query_secs"),
-                       _age("xact_start").alias("txn_secs"), F.substring("query", 1, preview).alias("query_preview"))
+                       _age("xact_start").alias("txn_secs"), F.substring("query", 1, preview).alias("query_preview")).orderBy("cluster_id", F.desc("query_secs"), "pid")
 
 
 ACTIVE_SESSIONS_SQL = f"""
@@ -64,7 +64,7 @@ def long_running_queries(sessions: DataFrame, as_of: AsOf = None, min_secs: int
     micros = F.timestamp_diff("MICROSECOND", F.col("query_start"), F.col("sample_ts"))
     rows = sessions_now(sessions, as_of).filter((F.col("state") == "active") & (micros > min_secs * 1_000_000))
     return rows.select("cluster_id", "pid", "usename",
-                       round_ratio(micros, F.lit(60_000_000)).alias("minutes"), "query")
+                       round_ratio(micros, F.lit(60_000_000)).alias("minutes"), "query").orderBy("cluster_id", F.desc("minutes"), "pid")
 
 
 LONG_RUNNING_QUERIES_SQL = f"""
@@ -79,7 +79,7 @@ def idle_in_transaction(sessions: DataFrame, as_of: AsOf = None) -> DataFrame:
     rows = sessions_now(sessions, as_of).filter(
         F.col("state").like("%transaction%") & F.col("xact_start").isNotNull())
     return rows.select("cluster_id", "pid", "state", _age("xact_start").alias("txn_secs"),
-                       _age("state_change").alias("idle_secs"))
+                       _age("state_change").alias("idle_secs")).orderBy("cluster_id", F.desc("txn_secs"), "pid")
 
 
 IDLE_IN_TRANSACTION_SQL = f"""
@@ -471,11 +471,11 @@ FROM session_samples GROUP BY cluster_id
 def blocked_sessions(sessions: DataFrame) -> DataFrame:
     """Per sample, sessions that wait on others (non-empty blocked_by), with a 100-character query."""
     rows = sessions.dropDuplicates().filter(_blocked())
-    return rows.select(*SAMPLE, "pid", "usename", "blocked_by", F.substring("query", 1, 100).alias("query"))
+    return rows.select(*SAMPLE, "pid", "usename", "blocked_by", "query")
 
 
 BLOCKED_SESSIONS_SQL = f"""
-SELECT cluster_id, sample_ts, pid, usename, blocked_by, left(query, 100) AS query
+SELECT cluster_id, sample_ts, pid, usename, blocked_by, query
 FROM {DISTINCT_SESSIONS} WHERE len(blocked_by) > 0
 """
 
@@ -486,13 +486,13 @@ def waiting_locks(locks: DataFrame, sessions: DataFrame) -> DataFrame:
     owners = sessions.select(*SAMPLE, "pid", "usename", "query_start", "query").dropDuplicates()
     rows = waiting.join(owners, [*SAMPLE, "pid"])
     return rows.select(*SAMPLE, "locktype", "relation", "mode", "granted", "pid", "usename", "query_start",
-                       _age("query_start").alias("lock_secs"), F.substring("query", 1, 80).alias("query"))
+                       _age("query_start").alias("lock_secs"), "query")
 
 
 WAITING_LOCKS_SQL = """
 WITH s AS (SELECT DISTINCT cluster_id, sample_ts, pid, usename, query_start, query FROM session_samples)
 SELECT l.cluster_id, l.sample_ts, l.locktype, l.relation, l.mode, l.granted, l.pid, s.usename, s.query_start,
-       epoch_us(s.sample_ts - s.query_start) / 1e6 AS lock_secs, left(s.query, 80) AS query
+       epoch_us(s.sample_ts - s.query_start) / 1e6 AS lock_secs, s.query
 FROM lock_samples l JOIN s ON l.cluster_id = s.cluster_id AND l.sample_ts = s.sample_ts AND l.pid = s.pid
 WHERE l.relation IS NOT NULL AND NOT l.granted
 """
@@ -504,12 +504,12 @@ def open_transactions(sessions: DataFrame, as_of: AsOf = None, top: int = 20) ->
     ranked = top_per(rows, ["cluster_id"], [F.col("query_start").asc_nulls_last(), F.col("pid").asc()], top)
     return ranked.select("cluster_id", "pid", "usename", "application_name", "state", "backend_xid", "backend_xmin",
                          "query_start", _age("query_start").alias("txn_age_secs"),
-                         F.substring("query", 1, 100).alias("query"))
+                         "query")
 
 
 OPEN_TRANSACTIONS_SQL = f"""
 SELECT cluster_id, pid, usename, application_name, state, backend_xid, backend_xmin, query_start,
-       epoch_us(sample_ts - query_start) / 1e6 AS txn_age_secs, left(query, 100) AS query
+       epoch_us(sample_ts - query_start) / 1e6 AS txn_age_secs, query
 FROM (SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY query_start ASC NULLS LAST, pid) AS r
       FROM {SESSIONS_NOW} WHERE backend_xid IS NOT NULL OR backend_xmin IS NOT NULL)
 WHERE r <= 20
@@ -521,12 +521,12 @@ def long_transactions(sessions: DataFrame, min_secs: int = 300) -> DataFrame:
     micros = F.timestamp_diff("MICROSECOND", F.col("xact_start"), F.col("sample_ts"))
     rows = sessions.dropDuplicates().filter(F.col("xact_start").isNotNull() & (micros > min_secs * 1_000_000))
     return rows.select(*SAMPLE, "pid", "usename", _age("xact_start").alias("xact_secs"),
-                       _age("query_start").alias("query_secs"), "state", F.substring("query", 1, 80).alias("query"))
+                       _age("query_start").alias("query_secs"), "state", "query")
 
 
 LONG_TRANSACTIONS_SQL = f"""
 SELECT cluster_id, sample_ts, pid, usename, epoch_us(sample_ts - xact_start) / 1e6 AS xact_secs,
-       epoch_us(sample_ts - query_start) / 1e6 AS query_secs, state, left(query, 80) AS query
+       epoch_us(sample_ts - query_start) / 1e6 AS query_secs, state, query
 FROM {DISTINCT_SESSIONS} WHERE xact_start IS NOT NULL AND epoch_us(sample_ts - xact_start) > 300000000
 """
 
