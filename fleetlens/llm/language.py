@@ -26,30 +26,30 @@ class LanguageModel(NamedTuple):
     """Languages in order; log frequencies by word, and by character n-gram for each length."""
 
     languages: tuple[str, ...]
-    words: dict[str, np.ndarray]
-    grams: tuple[dict[str, np.ndarray], ...]
+    words: dict[str, tuple[float, ...]]
+    grams: tuple[dict[str, tuple[float, ...]], ...]
 
-    def weigh(self, word: str) -> np.ndarray | None:
+    def weigh(self, word: str) -> tuple[float, ...] | None:
         """Log frequency of a word in each language; None if it holds no letter."""
         known = self.words.get(word)
         if known is not None:
             return known
-        if not any(map(str.isalpha, word)):
+        if not word.isalpha() and not any(map(str.isalpha, word)):
             return None
         padded = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
             table = self.grams[n - 1]
             found = [table[g] for i in range(len(padded) - n + 1) if (g := padded[i:i + n]) in table and g != " "]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return tuple(sum(weights) / len(found) for weights in zip(*found))
+        return (0.0,) * len(self.languages)
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, tuple[float, ...]]:
     if not counts:
         return {}
     values = np.array([*counts.values()]) + 0.5
-    return dict(zip(counts, np.log(values / values.sum(axis=0)).astype(np.float32), strict=True))
+    return dict(zip(counts, map(tuple, np.log(values / values.sum(axis=0)).tolist()), strict=True))
 
 
 def fit(counts: list[tuple[str, str, int]]) -> LanguageModel:
@@ -87,31 +87,48 @@ def train(docs: DataFrame, language: str = "lang", key: str = "doc_id", text: st
 
 
 class _Judge:
-    """Judges texts with a bounded memory of words already weighed."""
+    """Judges texts with a bounded memory of words already weighed.
+
+    A word is remembered by its row in an array of weights, so a text is judged by one sum over rows.
+    """
 
     MOST = 200_000
 
     def __init__(self, model: LanguageModel) -> None:
-        self.model, self.known, self.weights = model, {}, None
+        self.model = model
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        # One column more than there are languages: 1 for words that hold a letter.
+        self.weights = np.zeros((1024, len(self.model.languages) + 1))
+
+    def _learn(self, words: set[str]) -> None:
+        size = len(self.known) + len(words)
+        if size > len(self.weights):
+            self.weights = np.concatenate([self.weights, np.zeros((size, self.weights.shape[1]))])
+        nothing = (0.0,) * self.weights.shape[1]
+        found = [nothing if (weights := self.model.weigh(word)) is None else (*weights, 1.0) for word in words]
+        if found:
+            self.weights[len(self.known):size] = found
+            self.known.update(zip(words, range(len(self.known), size)))
 
     def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         if len(self.known) > self.MOST:
-            self.known = {}
-        known, languages = self.known, self.model.languages
+            self._forget()
         names, scores = [], []
         for text in texts:
             words = _WORDS.findall((text or "").lower())
-            for word in {w for w in words if w not in known}:
-                known[word] = self.model.weigh(word)
-            weights = [w for w in map(known.__getitem__, words) if w is not None]
-            if not weights or not languages:
+            self._learn({word for word in words if word not in self.known})
+            rows = np.fromiter(map(self.known.__getitem__, words), np.intp, len(words))
+            *total, letters = self.weights[rows].sum(axis=0)
+            if not letters or not total:
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue
-            total = np.add.reduce(weights, dtype=np.float64)
-            best = int(total.argmax())
-            names.append(languages[best])
-            scores.append(float(1 / np.exp(total - total[best]).sum()))
+            best = int(np.argmax(total))
+            names.append(self.model.languages[best])
+            scores.append(float(1 / np.exp(np.array(total) - total[best]).sum()))
         return names, scores
 
 
