@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import DELETED, live, pct, secs_between, top_global, top_per
@@ -106,14 +106,17 @@ ORDER BY copies DESC, group_id ASC NULLS LAST, member_id ASC NULLS LAST LIMIT 50
 """
 
 
-def distinct_items(messages: DataFrame) -> DataFrame:
-    """Messages with replayed exact copies counted once."""
-    return messages.dropDuplicates()
+def distinct_items(messages: DataFrame, *columns: str) -> DataFrame:
+    """The id and ``columns`` of each message, replayed copies once.
+
+    Rows of equal id are copies, so the other columns need neither be read nor shuffled.
+    """
+    return messages.select("id", *columns).distinct()
 
 
 def duplicate_items(messages: DataFrame, top: int = 50, min_count: int = 2) -> DataFrame:
     """Live messages repeating (scrapping_id, group_id), replays counted once."""
-    rows = distinct_items(live(messages)).filter(
+    rows = distinct_items(live(messages), "scrapping_id", "group_id").filter(
         F.col("scrapping_id").isNotNull() & F.col("group_id").isNotNull())
     return dup_groups(rows, ["scrapping_id", "group_id"], ts_col=None, min_count=min_count, top=top)
 
@@ -187,7 +190,7 @@ def duplicate_root_cause(entities: DataFrame, memberships: DataFrame, messages:
     parts = [
         ("entities", live(entities), ["scrapping_id", "type"]),
         ("group_memberships", live(memberships), ["group_id", "member_id"]),
-        ("messages", distinct_items(live(messages)), ["scrapping_id"]),
+        ("messages", distinct_items(live(messages), "scrapping_id", CT), ["scrapping_id"]),
     ]
     out = None
     for name, rows, keys in parts:
@@ -353,7 +356,7 @@ def message_rate_per_group(messages: DataFrame, as_of: int | None = None, window
     else:
         rows = messages.withColumn("as_of", F.lit(as_of).cast("bigint"))
     recent = distinct_items(
-        rows.filter(F.col("timestamp") > F.col("as_of") - F.lit(window_secs)).drop("as_of"))
+        rows.filter(F.col("timestamp") > F.col("as_of") - F.lit(window_secs)), "group_id", "timestamp", "sender_id")
     per_group = (recent.groupBy("group_id")
                  .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_ts"),
                       F.max("timestamp").alias("last_ts"), F.countDistinct("sender_id").alias("senders")))
@@ -498,7 +501,7 @@ def orphan_records(memberships: DataFrame, messages: DataFrame, entities: DataFr
     parts = [
         ("membership_member", m.join(ids.withColumnRenamed("id", "member_id"), "member_id", "left_anti")),
         ("membership_group", m.join(ids.withColumnRenamed("id", "group_id"), "group_id", "left_anti")),
-        ("item_group", distinct_items(live(messages)).join(
+        ("item_group", distinct_items(live(messages), "group_id").join(
             ids.withColumnRenamed("id", "group_id"), "group_id", "left_anti")),
     ]
     out = None
@@ -543,7 +546,7 @@ WHERE g.status <> '5' AND (NOT EXISTS (SELECT 1 FROM ids WHERE ids.id = g.member
 
 def messages_per_group(messages: DataFrame, top: int = 20) -> DataFrame:
     """Per group, live messages (replays once), those with media, and distinct senders."""
-    rows = distinct_items(live(messages))
+    rows = distinct_items(live(messages), "group_id", "media_url", "sender_id")
     with_media = F.col("media_url").isNotNull() & (F.col("media_url") != "")
     per_group = (rows.groupBy("group_id")
                  .agg(F.count(F.lit(1)).alias("messages"), F.count_if(with_media).alias("with_media"),
@@ -626,7 +629,7 @@ def problem_summary(entities: DataFrame, memberships: DataFrame, messages: DataF
     def groups(rows: DataFrame, keys: list[str]) -> DataFrame:
         return rows.groupBy(*keys).count().filter(F.col("count") > 1)
 
-    items = distinct_items(live(messages)).filter(
+    items = distinct_items(live(messages), "scrapping_id", "group_id").filter(
         F.col("scrapping_id").isNotNull() & F.col("group_id").isNotNull())
     current = latest(tables, ["cluster_id", "relid"], as_of=as_of)
     dead_pct = pct("n_dead_tup", F.col("n_live_tup") + F.col("n_dead_tup"), scale=0)
@@ -703,7 +706,7 @@ ORDER BY groups DESC, messages DESC, member_id LIMIT 50
 
 def latest_items_per_group(messages: DataFrame, per_group: int = 100) -> DataFrame:
     """For every group, its newest live messages by source time (ties: greater id first)."""
-    rows = distinct_items(live(messages)).filter(F.col("group_id").isNotNull()).select(
+    rows = distinct_items(live(messages), "group_id", "timestamp").filter(F.col("group_id").isNotNull()).select(
         "group_id", "id", "timestamp")
     ranked = top_per(rows, ["group_id"], [F.col("timestamp").desc(), F.col("id").desc()], per_group,
                      rank_col="rank")
@@ -719,9 +722,51 @@ WHERE rank <= 100
 """
 
 
+def ingestion_delay(messages: DataFrame) -> DataFrame:
+    """Per day of source time, exact percentiles of the seconds from the source to the table.
+
+    Delays are counted by whole seconds first. Those counts tell in which second a percentile lies, and only the
+    delays of those seconds are ranked, so a day with most of the rows isn't sorted in one task.
+    """
+    shares = {"median_secs": 0.5, "p95_secs": 0.95, "p99_secs": 0.99}
+    micros = F.unix_micros(F.col(CT).cast("timestamp")) - F.col("timestamp") * 1_000_000
+    rows = distinct_items(messages, "timestamp", CT).select(
+        F.to_date(F.timestamp_seconds("timestamp")).alias("day"), micros.alias("delay"),
+        F.floor(micros / 1_000_000).alias("second"))
+    counts = rows.groupBy("day", "second").agg(F.count(F.lit(1)).alias("n"), F.max("delay").alias("most"))
+    days = counts.groupBy("day").agg(F.sum("n").alias("messages"), F.max("most").alias("most"))
+    in_order = Window.partitionBy("day").orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("upto", F.sum("n").over(in_order)).join(days.select("day", "messages"), "day")
+    # A percentile lies between the rows at the two whole places around share * (messages - 1).
+    place = {name: F.lit(share) * (F.col("messages") - 1) for name, share in shares.items()}
+    wanted = [edge(p) for p in place.values() for edge in (F.floor, F.ceil)]
+    before = F.col("upto") - F.col("n")
+    holds = F.exists(F.array(*wanted), lambda at: (at >= before) & (at < F.col("upto")))
+    seconds = placed.filter(holds).select("day", "second", before.alias("before"), "messages")
+    nth = F.row_number().over(Window.partitionBy("day", "second").orderBy("delay")) - 1
+    ranked = rows.join(seconds, ["day", "second"]).withColumn("at", F.col("before") + nth)
+
+    def percentile(at: Column) -> Column:
+        low, high = (F.max(F.when(F.col("at") == edge(at), F.col("delay"))) for edge in (F.floor, F.ceil))
+        part = F.max(at - F.floor(at))
+        return (low + (high - low) * part) / 1_000_000
+
+    found = ranked.groupBy("day").agg(*[percentile(at).alias(name) for name, at in place.items()])
+    return days.join(found, "day").select("day", "messages", *shares, (F.col("most") / 1_000_000).alias("max_secs"))
+
+
+INGESTION_DELAY_SQL = """
+WITH d AS (SELECT DISTINCT id, timestamp, (epoch_us(system_creation_time) - timestamp * 1000000)::DOUBLE AS delay FROM messages)
+SELECT make_timestamp(timestamp * 1000000)::DATE AS day, count(*)::BIGINT AS messages,
+       quantile_cont(delay, 0.5) / 1e6 AS median_secs, quantile_cont(delay, 0.95) / 1e6 AS p95_secs,
+       quantile_cont(delay, 0.99) / 1e6 AS p99_secs, max(delay) / 1e6 AS max_secs
+FROM d GROUP BY 1
+"""
+
+
 def items_with_body(messages: DataFrame, appdata: DataFrame, group: int = 1) -> DataFrame:
     """Messages of one group left-joined to their live bodies (one row per match)."""
-    items = distinct_items(messages.filter(F.col("group_id") == F.lit(group)))
+    items = distinct_items(messages.filter(F.col("group_id") == F.lit(group)), "timestamp")
     bodies = live(appdata).select(F.col("item_id").alias("id"), "text_body")
     return items.join(bodies, "id", "left").select("id", "timestamp", "text_body")
 

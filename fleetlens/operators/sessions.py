@@ -11,12 +11,13 @@ size is bounded by the cluster's connection limit, never by the history.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import pct, round_ratio, secs_between, top_per, trimmed_int
-from fleetlens.sources.tables import AsOf, latest_sample
+from fleetlens.sources.tables import AsOf, latest, latest_sample, latest_sql
 
 SAMPLE = ["cluster_id", "sample_ts"]
 # Columns that identify the object a lock is taken on.
@@ -242,7 +243,7 @@ WHERE b.blocking_pid IS NOT NULL
 """
 
 
-def lock_wait_tree(locks: DataFrame, max_depth: int = 10,
+def lock_wait_tree(locks: DataFrame, max_depth: int | None = 10,
                    checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every waiting session's blockers, direct and transitive, with the least depth.
 
@@ -250,7 +251,7 @@ def lock_wait_tree(locks: DataFrame, max_depth: int = 10,
     the pids first reached at level d by one edge, minus pids already reached
     from the same root, so every (root, pid) is found once, at its least
     depth, and cycles end by themselves. One job per level, at most
-    ``max_depth``; the loop stops early when a level adds nothing.
+    ``max_depth`` (None: as many as the longest chain has); the loop stops early when a level adds nothing.
     ``checkpoint`` cuts the lineage of each level; by default the levels are
     checkpointed into the session's shared checkpoint folder when it has one.
     """
@@ -265,7 +266,7 @@ def lock_wait_tree(locks: DataFrame, max_depth: int = 10,
         reached = checkpoint(reached)
     frontier = reached
     step = edges.select(*[F.col(c).alias(f"_e_{c}") for c in SAMPLE], "waiter", "holder")
-    for depth in range(2, max_depth + 1):
+    for depth in count(2) if max_depth is None else range(2, max_depth + 1):
         on = [F.col(c) == F.col(f"_e_{c}") for c in SAMPLE] + [F.col("pid") == F.col("waiter")]
         nxt = (frontier.join(step, on).select(*SAMPLE, "root_pid", F.col("holder").alias("pid"))
                .filter(F.col("pid") != F.col("root_pid")).distinct()
@@ -296,6 +297,55 @@ GROUP BY cluster_id, sample_ts, root_pid, pid
 """
 
 
+def blocking_chain_roots(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per sample, sessions that hold others up and wait for none, with how many wait for them directly and in all."""
+    tree = lock_wait_tree(locks, max_depth=None)
+    waiting = tree.select(*SAMPLE, F.col("root_pid").alias("pid")).distinct()
+    heads = tree.join(waiting, [*SAMPLE, "pid"], "left_anti").groupBy(*SAMPLE, "pid").agg(
+        F.count_if(F.col("depth") == 1).alias("held_directly"), F.count(F.lit(1)).alias("held_total"))
+    queries = sessions.groupBy(*SAMPLE, "pid").agg(F.max("query").alias("query"))
+    return heads.join(queries, [*SAMPLE, "pid"], "left")
+
+
+BLOCKING_CHAIN_ROOTS_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT DISTINCT b.cluster_id, b.sample_ts, b.pid AS w, h.pid AS h
+  FROM lock_samples b JOIN lock_samples h ON b.cluster_id = h.cluster_id AND b.sample_ts = h.sample_ts
+    AND {_OBJ_EQ} AND b.pid <> h.pid WHERE NOT b.granted AND h.granted),
+t(cluster_id, sample_ts, root, pid) AS (
+  SELECT cluster_id, sample_ts, h, w FROM e
+  WHERE NOT EXISTS (SELECT 1 FROM e x WHERE x.cluster_id = e.cluster_id AND x.sample_ts = e.sample_ts AND x.w = e.h)
+  UNION
+  SELECT t.cluster_id, t.sample_ts, t.root, e.w
+  FROM t JOIN e ON e.cluster_id = t.cluster_id AND e.sample_ts = t.sample_ts AND e.h = t.pid)
+SELECT t.cluster_id, t.sample_ts, t.root AS pid,
+       (SELECT count(*) FROM e WHERE e.cluster_id = t.cluster_id AND e.sample_ts = t.sample_ts AND e.h = t.root)::BIGINT AS held_directly,
+       count(*)::BIGINT AS held_total,
+       (SELECT max(query) FROM session_samples s WHERE s.cluster_id = t.cluster_id AND s.sample_ts = t.sample_ts AND s.pid = t.root) AS query
+FROM t GROUP BY t.cluster_id, t.sample_ts, t.root
+"""
+
+
+def locks_with_sessions(locks: DataFrame, sessions: DataFrame, tables: DataFrame) -> DataFrame:
+    """Every lock of every sample, with its session and the name of its table where they are known."""
+    owners = latest(sessions, [*SAMPLE, "pid"]).select(
+        *SAMPLE, "pid", "usename", "application_name", "client_addr", "query_start", "query")
+    names = latest(tables, ["cluster_id", "relid"]).select("cluster_id", F.col("relid").alias("relation"), "relname")
+    rows = locks.join(owners, [*SAMPLE, "pid"], "left").join(names, ["cluster_id", "relation"], "left")
+    return rows.select("lock_id", *SAMPLE, "pid", "locktype", "relation", "relname", "mode", "granted", "usename",
+                       "application_name", "client_addr", "query_start", _age("query_start").alias("query_secs"), "query")
+
+
+LOCKS_WITH_SESSIONS_SQL = f"""
+SELECT l.lock_id, l.cluster_id, l.sample_ts, l.pid, l.locktype, l.relation, t.relname, l.mode, l.granted, s.usename,
+       s.application_name, s.client_addr, s.query_start, epoch_us(l.sample_ts - s.query_start) / 1e6 AS query_secs, s.query
+FROM lock_samples l
+LEFT JOIN {latest_sql("session_samples", [*SAMPLE, "pid"])} s
+  ON s.cluster_id = l.cluster_id AND s.sample_ts = l.sample_ts AND s.pid = l.pid
+LEFT JOIN {latest_sql("table_samples", ["cluster_id", "relid"])} t ON t.cluster_id = l.cluster_id AND t.relid = l.relation
+"""
+
+
 def lock_contention(locks: DataFrame) -> DataFrame:
     """Per sample, relation and mode: relation locks, waiting and granted, where some wait."""
     g = F.col("granted")
@@ -469,7 +519,7 @@ FROM session_samples GROUP BY cluster_id
 
 
 def blocked_sessions(sessions: DataFrame) -> DataFrame:
-    """Per sample, sessions that wait on others (non-empty blocked_by), with a 100-character query."""
+    """Per sample, sessions that wait on others (non-empty blocked_by), and their query."""
     rows = sessions.dropDuplicates().filter(_blocked())
     return rows.select(*SAMPLE, "pid", "usename", "blocked_by", "query")
 

@@ -155,3 +155,7 @@ def duplicate_root_cause_explained(spark: SparkSession, base: str) -> DataFrame:
     """Root-cause counts with their interpretation text."""
     counts = duplicate_root_cause(spark, base)
     return counts.join(F.broadcast(q.cause_text(spark)), "cause", "left")
+
+
+def ingestion_delay(spark: SparkSession, base: str) -> DataFrame:
+    return q.ingestion_delay(read_table(spark, base, "messages"))

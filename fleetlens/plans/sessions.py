@@ -98,3 +98,12 @@ def long_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 def session_uptime(spark: SparkSession, base: str) -> DataFrame:
     return ss.session_uptime(_s(spark, base))
+
+
+def blocking_chain_roots(spark: SparkSession, base: str) -> DataFrame:
+    return ss.blocking_chain_roots(read_table(spark, base, "lock_samples"), read_table(spark, base, "session_samples"))
+
+
+def locks_with_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return ss.locks_with_sessions(read_table(spark, base, "lock_samples"), read_table(spark, base, "session_samples"),
+                                  read_table(spark, base, "table_samples"))

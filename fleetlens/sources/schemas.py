@@ -83,6 +83,17 @@ SCHEMAS: dict[str, StructType] = {
     "setting_samples": _schema(
         "cluster_id bigint, sample_ts ts, name string, setting string, unit string, category string,"
         " source string, boot_val string, reset_val string"),
+    "database_samples": _schema(
+        "cluster_id bigint, sample_ts ts, datname string, numbackends int, xact_commit bigint, xact_rollback bigint,"
+        " blks_read bigint, blks_hit bigint, tup_returned bigint, tup_fetched bigint, tup_inserted bigint,"
+        " tup_updated bigint, tup_deleted bigint, conflicts bigint, deadlocks bigint, temp_files bigint,"
+        " temp_bytes bigint, size_bytes bigint"),
+    "checkpoint_samples": _schema(
+        "cluster_id bigint, sample_ts ts, num_timed bigint, num_requested bigint, write_time double, sync_time double,"
+        " buffers_written bigint"),
+    "constraint_samples": _schema(
+        "cluster_id bigint, sample_ts ts, relid bigint, schemaname string, relname string, conname string,"
+        " contype string, key_columns strings, ref_relname string, definition string"),
 }
 
 # Object key of each snapshot table (besides cluster_id and sample_ts).

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ("entities", "group_memberships", "messages", "message_application_data", "entity_images",
           "entity_relations", "statement_samples", "table_samples", "index_samples", "session_samples",
-          "lock_samples", "setting_samples", "customer", "orders", "lineitem", "part", "nation")
+          "lock_samples", "setting_samples", "database_samples", "checkpoint_samples", "constraint_samples", "customer", "orders", "lineitem", "part", "nation")
 
 
 def data_dir(sf: str) -> str:

@@ -21,6 +21,8 @@ FAMILIES = {
     "sessions": "operators.sessions",
     "settings": "operators.settings",
     "workload": "operators.workload",
+    "databases": "operators.databases",
+    "constraints": "operators.constraints",
 }
 
 
