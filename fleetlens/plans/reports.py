@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import indexes as ix
@@ -161,21 +162,17 @@ def run_reports(spark: SparkSession, tables: Tables, store: str, as_of: AsOf = N
     text = _as_of_text(as_of)
     tables = {**tables, **current_snapshot(tables, as_of, parallel)}
 
-    def write(item: tuple[str, Callable[[Tables, AsOf], DataFrame]]) -> DataFrame:
+    def write(item: tuple[str, Callable[[Tables, AsOf], DataFrame]]) -> tuple[str, str, int]:
         name, build = item
-        out = f"{store.rstrip('/')}/{name}"
-        df = build(tables, as_of).withColumn("as_of", F.lit(text))
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(out)
-        return (spark.read.schema(df.schema).parquet(out).filter(F.col("as_of") == text)
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(name).alias("report"), F.lit(text).alias("as_of"), "rows"))
+        written = Observation()
+        df = build(tables, as_of).withColumn("as_of", F.lit(text)).observe(written, F.count(F.lit(1)).alias("rows"))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(
+            f"{store.rstrip('/')}/{name}")
+        return name, text, written.get["rows"]
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         counts = list(pool.map(write, reports.items()))
-    index = counts[0]
-    for c in counts[1:]:
-        index = index.unionByName(c)
-    return index
+    return spark.createDataFrame(counts, "report string, as_of string, rows bigint")
 
 
 def snapshot_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -187,16 +184,18 @@ def report_batch_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 REPORT_PERIOD_US = 5 * 60 * 1_000_000
+INDEX_SCHEMA = "report string, as_of string, rows bigint, period bigint"
 
 
-def run_report_stream(spark: SparkSession, base: str, store: str, checkpoint: str,
-                      once: bool = True) -> None:
-    """Rerun the report set whenever the newest sample time enters a new five-minute period.
+def run_report_stream(spark: SparkSession, base: str, store: str, checkpoint: str, once: bool = True,
+                      reports: Mapping[str, Callable[[Tables, AsOf], DataFrame]] = FLEET_REPORTS) -> None:
+    """Run the report set once for every five-minute period of event time that has samples.
 
     The stream is the union of the sample times of the snapshot tables as they
-    arrive. Per micro-batch the greatest sample time is the candidate as_of;
-    the reports run when its five-minute period is newer than that of the
-    last run (kept in ``store/_runs``), over the tables as they are.
+    arrive. Each period of a micro-batch that has no run yet gets one, oldest
+    first, as of the newest sample the batch has in it, over the tables as they
+    are. A run ends by writing its index to ``store/_index/period=<n>``, so a
+    batch replayed after a failure goes on with the periods still missing.
     """
     from fleetlens.plans.streams import stream_of
 
@@ -205,27 +204,23 @@ def run_report_stream(spark: SparkSession, base: str, store: str, checkpoint: st
     for n in names:
         s = stream_of(spark, base, n).select("sample_ts")
         times = s if times is None else times.unionByName(s)
-    runs = f"{store.rstrip('/')}/_runs"
+    done = f"{store.rstrip('/')}/_index"
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    period = F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col("sample_ts")) / F.lit(REPORT_PERIOD_US))
 
-    def last_period(batch_id: int) -> int | None:
+    def periods_done() -> set[int]:
         try:
-            prior = spark.read.parquet(runs).filter(F.col("batch") < batch_id)
-        except Exception:
-            return None
-        return prior.agg(F.max("period")).first()[0]
+            return {r[0] for r in spark.read.schema(INDEX_SCHEMA).parquet(done).select("period").distinct().collect()}
+        except AnalysisException:  # no run has ended yet
+            return set()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("sample_ts")).first()[0]
-        if newest is None:
-            return
-        period = int((newest - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000) // REPORT_PERIOD_US
-        before = last_period(batch_id)
-        if before is not None and period <= before:
-            return
-        index = run_reports(spark, snapshot_tables(spark, base), store, newest)
-        index.write.mode("overwrite").parquet(f"{store.rstrip('/')}/_index/batch={batch_id}")
-        spark.createDataFrame([(period, _as_of_text(newest))], "period bigint, as_of string").write.mode(
-            "overwrite").parquet(f"{runs}/batch={batch_id}")
+        newest = (batch.filter(F.col("sample_ts").isNotNull()).groupBy(period.alias("period"))
+                  .agg(F.max("sample_ts").alias("as_of")).collect())
+        before = periods_done() if newest else set()
+        for number, as_of in sorted(tuple(r) for r in newest if r[0] not in before):
+            index = run_reports(spark, snapshot_tables(spark, base), store, as_of, reports)
+            index.coalesce(1).write.mode("overwrite").parquet(f"{done}/period={number}")
 
     jobs.run_batches(times, handle, checkpoint, once=once).awaitTermination()
 
@@ -233,12 +228,9 @@ def run_report_stream(spark: SparkSession, base: str, store: str, checkpoint: st
 def full_report_stream(spark: SparkSession, base: str) -> DataFrame:
     """Run the report stream over the tables under ``base``; return (report, as_of, rows) of every run.
 
-    Each run writes its index beside the reports (``_index/batch=<id>``,
-    replaced when a batch is replayed), so the result is read back from
-    there instead of re-planning every report.
+    Each run writes its index beside the reports, so the result is read back
+    from there instead of re-planning every report.
     """
-    store = store_dir(spark, "report_stream", base)
+    store = store_dir(spark, "period_reports", base)
     run_report_stream(spark, base, store, f"{store}/_checkpoint")
-    runs = spark.read.parquet(f"{store}/_runs").select("as_of").distinct()
-    index = spark.read.schema("report string, as_of string, rows bigint, batch bigint").parquet(f"{store}/_index")
-    return index.join(runs, "as_of", "left_semi").select("report", "as_of", "rows")
+    return spark.read.schema(INDEX_SCHEMA).parquet(f"{store}/_index").select("report", "as_of", "rows")

@@ -32,14 +32,53 @@ def test_report_store_round_trip_and_rerun(spark):
     assert again == first
 
 
+def deliver(spark, base, *times):
+    """Append the rows of sf0.01 sampled in the five minutes from each of ``times`` to the tables under ``base``."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    for name, table in reports.snapshot_tables(spark, source).items():
+        start = F.window("sample_ts", "5 minutes").start
+        rows = table.withColumn("_start", start).filter(F.col("_start").isin(*times)).drop("_start")
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/{name}.parquet")
+
+
+def sampled_periods(spark):
+    """Starts of the five-minute periods in which sf0.01 has session samples, oldest first."""
+    sessions = reports.snapshot_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))["session_samples"]
+    return sorted(r[0] for r in sessions.select(F.window("sample_ts", "5 minutes").start).distinct().collect())
+
+
+def test_report_stream_runs_once_for_every_period_with_samples(spark):
+    base, store = tempfile.mkdtemp(prefix="periods-"), tempfile.mkdtemp(prefix="report-stream-")
+    chosen = {n: reports.FLEET_REPORTS[n] for n in ("bloat_summary", "sessions_by_user")}
+    first, late, second, third, last = sampled_periods(spark)[-5:]
+
+    def runs():
+        reports.run_report_stream(spark, base, store, f"{store}/_checkpoint", reports=chosen)
+        rows = spark.read.parquet(f"{store}/_index").collect()
+        assert len(rows) == len({(r.report, r.as_of) for r in rows})
+        assert {r.report for r in rows} == set(chosen)
+        return sorted({r.as_of for r in rows})
+
+    deliver(spark, base, first, second, third)
+    tables = reports.snapshot_tables(spark, base)
+    found = runs()
+    assert len(found) == 3
+    assert found[-1] == reports._as_of_text(reports.newest_sample(tables))
+    deliver(spark, base, late, last)
+    again = runs()
+    assert len(again) == 5 and set(found) < set(again)
+
+
 def test_report_stream_index_matches_reports_and_resumes(spark):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    base = tempfile.mkdtemp(prefix="periods-")
+    deliver(spark, base, *sampled_periods(spark)[-3:])
     spark.conf.set("spark.fleetlens.store.dir", tempfile.mkdtemp(prefix="report-stream-"))
     first = sorted(tuple(r) for r in reports.full_report_stream(spark, base).collect())
-    assert {r[0] for r in first} == set(reports.FLEET_REPORTS)
-    assert len({r[1] for r in first}) == 1
+    times = sorted({r[1] for r in first})
+    assert len(times) == 3
+    assert {r[:2] for r in first} == {(name, t) for name in reports.FLEET_REPORTS for t in times}
     tables = reports.snapshot_tables(spark, base)
     as_of = reports.newest_sample(tables)
     counts = {name: build(tables, as_of).count() for name, build in reports.FLEET_REPORTS.items()}
-    assert {r[0]: r[2] for r in first} == counts
+    assert {r[0]: r[2] for r in first if r[1] == times[-1]} == counts
     assert sorted(tuple(r) for r in reports.full_report_stream(spark, base).collect()) == first
