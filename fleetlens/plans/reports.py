@@ -1,7 +1,7 @@
 """The fleet health report set, run as of one time into a report store, once or as a stream.
 
-``FLEET_REPORTS`` maps a report name to a function of the snapshot tables
-and ``as_of``. ``run_reports`` writes every report to ``store/<name>``
+``FLEET_REPORTS`` maps the name of every report over the snapshot tables to a
+function of those tables and ``as_of``. ``run_reports`` writes every report to ``store/<name>``
 partitioned by ``as_of`` (dynamic partition overwrite: re-running one as_of
 replaces exactly its partition) and returns an index of what was written.
 """
@@ -22,14 +22,16 @@ from fleetlens.operators import statements as sm
 from fleetlens.operators import table_health as th
 from fleetlens.session import store_dir
 from fleetlens.sources.schemas import SNAPSHOT_TABLES
-from fleetlens.sources.tables import AsOf, latest, latest_sample, read_table
+from fleetlens.sources.tables import AsOf, latest, latest_sample, read_table, upto
 from fleetlens.streaming import jobs
 
 Tables = Mapping[str, DataFrame]
 S, T, I, SE, L, SET = ("statement_samples", "table_samples", "index_samples", "session_samples", "lock_samples",
                        "setting_samples")
 
-FLEET_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
+# Reports on the current state of each object, or on the newest session sample of each cluster.
+CURRENT_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
+    "statement_latest": lambda t, a: sm.statement_latest(t[S], a),
     "slowest_statements": lambda t, a: sm.slowest_statements(t[S], a),
     "statement_time_share": lambda t, a: sm.statement_time_share(t[S], a),
     "worst_cache_statements": lambda t, a: sm.worst_cache_statements(t[S], a),
@@ -93,9 +95,42 @@ FLEET_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
     "settings_change_risk": lambda t, a: st.settings_change_risk(t[SET], t[SE], a),
     "index_column_list": lambda t, a: ix.index_column_list(t[I], a),
     "index_listing": lambda t, a: ix.index_listing(t[I], a),
+    "partition_family_vacuum": lambda t, a: th.partition_family_vacuum(t[T], a),
+    "bloat_levels": lambda t, a: th.bloat_levels(t[T], a),
+    "custom_table_options": lambda t, a: th.custom_table_options(t[T], a),
 }
 
 
+def _past(t: Tables, a: AsOf, *names: str) -> list[DataFrame]:
+    return [upto(t[name], "sample_ts", a) for name in names]
+
+
+# Reports on every sample up to ``as_of``.
+HISTORY_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
+    "statement_deltas": lambda t, a: sm.statement_deltas(t[S], a),
+    "statement_timeline": lambda t, a: sm.statement_timeline(t[S], a),
+    "approx_statement_timeline": lambda t, a: sm.approx_statement_timeline(t[S], a),
+    "latency_percentiles": lambda t, a: sm.latency_percentiles(t[S], a),
+    "counter_deltas": lambda t, a: th.counter_deltas(t[T], a),
+    "sessions_by_state": lambda t, a: ss.sessions_by_state(*_past(t, a, SE)),
+    "connection_summary": lambda t, a: ss.connection_summary(*_past(t, a, SE, SET)),
+    "monitor_session_summary": lambda t, a: ss.monitor_session_summary(*_past(t, a, SE)),
+    "wait_event_counts": lambda t, a: ss.wait_event_counts(*_past(t, a, SE)),
+    "long_transactions": lambda t, a: ss.long_transactions(*_past(t, a, SE)),
+    "blocked_sessions": lambda t, a: ss.blocked_sessions(*_past(t, a, SE)),
+    "blocking_by_array": lambda t, a: ss.blocking_by_array(*_past(t, a, SE)),
+    "blocking_episodes": lambda t, a: ss.blocking_episodes(*_past(t, a, SE)),
+    "blocking_pairs": lambda t, a: ss.blocking_pairs(*_past(t, a, L, SE)),
+    "blocking_chain_roots": lambda t, a: ss.blocking_chain_roots(*_past(t, a, L, SE)),
+    "lock_wait_tree": lambda t, a: ss.lock_wait_tree(*_past(t, a, L)),
+    "lock_contention": lambda t, a: ss.lock_contention(*_past(t, a, L)),
+    "waiting_locks": lambda t, a: ss.waiting_locks(*_past(t, a, L, SE)),
+    "locks_with_sessions": lambda t, a: ss.locks_with_sessions(*_past(t, a, L, SE, T)),
+}
+
+FLEET_REPORTS = CURRENT_REPORTS | HISTORY_REPORTS
+
+
 def newest_sample(tables: Tables) -> dt.datetime | None:
     """Greatest sample_ts over the snapshot tables (one scalar aggregate per table)."""
     times = [t.agg(F.max("sample_ts")).first()[0] for t in tables.values()]
@@ -113,12 +148,12 @@ OBJECT_KEYS = {S: ["cluster_id", "queryid"], T: ["cluster_id", "relid"], I: ["cl
 
 
 def current_snapshot(tables: Tables, as_of: dt.datetime, parallel: int = 8) -> dict[str, DataFrame]:
-    """The part of each snapshot history the report set reads, as of ``as_of``.
+    """The part of each snapshot history that ``CURRENT_REPORTS`` read, as of ``as_of``.
 
     Statement, table, index and setting reports read the newest row of each
     object; session and lock reports read the newest session sample of each
-    cluster. Each history is reduced to exactly those rows once, so the
-    report set scans each history once instead of once per report. The
+    cluster. Each history is reduced to exactly those rows once, so these
+    reports scan each history once instead of once per report. The
     reduced tables (one row per object, or one sample per cluster) are
     checkpointed into the shared checkpoint folder, several at once from
     driver threads; without a checkpoint folder they are cached instead.
@@ -147,8 +182,8 @@ def run_reports(spark: SparkSession, tables: Tables, store: str, as_of: AsOf = N
                 parallel: int = 8) -> DataFrame:
     """Write every report as of ``as_of`` (default: newest sample) and return (report, as_of, rows).
 
-    The histories are first reduced to the rows the reports read
-    (``current_snapshot``). Reports are independent, so up to ``parallel`` of
+    The histories are first reduced to the rows that reports on the current
+    state read (``current_snapshot``); ``HISTORY_REPORTS`` read them whole. Reports are independent, so up to ``parallel`` of
     them are submitted at once from driver threads; the scheduler interleaves
     their stages on the executors instead of leaving cores idle between small
     jobs.
@@ -160,12 +195,12 @@ def run_reports(spark: SparkSession, tables: Tables, store: str, as_of: AsOf = N
     elif isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     text = _as_of_text(as_of)
-    tables = {**tables, **current_snapshot(tables, as_of, parallel)}
+    current = {**tables, **current_snapshot(tables, as_of, parallel)}
 
     def write(item: tuple[str, Callable[[Tables, AsOf], DataFrame]]) -> tuple[str, str, int]:
         name, build = item
         written = Observation()
-        df = build(tables, as_of).withColumn("as_of", F.lit(text)).observe(written, F.count(F.lit(1)).alias("rows"))
+        df = build(tables if name in HISTORY_REPORTS else current, as_of).withColumn("as_of", F.lit(text)).observe(written, F.count(F.lit(1)).alias("rows"))
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(
             f"{store.rstrip('/')}/{name}")
         return name, text, written.get["rows"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from fleetlens.plans import reports
+from fleetlens.plans import indexes, reports, sessions, settings, statements, table_health
 
 pytestmark = pytest.mark.data
 
@@ -32,6 +33,12 @@ def test_report_store_round_trip_and_rerun(spark):
     assert again == first
 
 
+def test_report_set_has_every_report_over_the_snapshot_tables():
+    jobs = {name for plan in (statements, table_health, indexes, sessions, settings) for name, job in vars(plan).items()
+            if inspect.isfunction(job) and job.__module__ == plan.__name__ and not name.startswith("_")}
+    assert set(reports.FLEET_REPORTS) == jobs
+
+
 def deliver(spark, base, *times):
     """Append the rows of sf0.01 sampled in the five minutes from each of ``times`` to the tables under ``base``."""
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
