@@ -6,11 +6,14 @@ import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions import pct, round_ratio, top_per, trimmed_int
+from fleetlens.operators.indexes import INDEX_COLUMN_LIST_SQL, index_column_list
 from fleetlens.operators.sessions import lock_wait_tree
+from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import latest
 from fleetlens.streaming.jobs import late_in_arrival_order
 
@@ -116,3 +119,21 @@ def test_late_in_arrival_order_matches_running_max(spark, block_buckets):
         want[i] = event < seen - 6 * 3600
         seen = max(seen, event)
     assert got == want
+
+
+def test_plain_columns_beside_nested_expressions_are_listed(spark, tmp_path):
+    on = "CREATE INDEX i ON public.entities USING btree "
+    # Made-up definitions with expressions nested up to four deep.
+    lists = {1: "(group_id, lower(coalesce(name, ''::text)))", 2: "(lower(btrim(coalesce((name)::text, ')('))), status) INCLUDE (id)",
+             3: "(lower(name), kind DESC) WHERE (((a > 1) AND (b < 2)))"}
+    row = {"cluster_id": 1, "relname": "entities", "sample_ts": dt.datetime(2026, 1, 1)}
+    schema = SCHEMAS["index_samples"]
+    rows = [tuple({**row, "indexrelid": n, "indexrelname": f"i{n}", "index_def": on + text}.get(f.name) for f in schema)
+            for n, text in lists.items()]
+    df = spark.createDataFrame(rows, schema)
+    want = {("i1", "group_id"), ("i2", "status"), ("i2", "id"), ("i3", "kind")}
+    assert {(r.index_name, r.column_name) for r in index_column_list(df).collect()} == want
+    df.coalesce(1).write.parquet(str(tmp_path / "index_samples.parquet"))
+    with duckdb.connect() as con:
+        con.execute(f"CREATE VIEW index_samples AS SELECT * FROM read_parquet('{tmp_path}/index_samples.parquet/*.parquet')")
+        assert {(r[3], r[4]) for r in con.execute(INDEX_COLUMN_LIST_SQL).fetchall()} == want
