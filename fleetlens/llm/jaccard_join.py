@@ -26,6 +26,8 @@ from fleetlens.llm.words import batches, mix, ngrams, words_of
 
 SPLITS = 3
 SPARE = 16
+# How many times more a large bucket is split.
+FURTHER = 2
 
 
 def _shingles(texts: list[str | None], words: int):
@@ -91,6 +93,29 @@ def _similar(bucket: pa.Table, threshold: float) -> np.ndarray:
     return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
 
 
+def _missed(threshold: float, runs: int) -> float:
+    """Chance that two texts of similarity ``threshold`` share no bucket, if all their buckets are split FURTHER times more.
+
+    Further splits draw from the same SPARE tokens, so the chance is summed over how many of these the texts share.
+    """
+    missed = 0.0
+    for shared in range(SPARE + 1):
+        met = 1.0
+        for _ in range(FURTHER):
+            met = 1 - (1 - shared / SPARE * met) ** 2
+        likely = math.comb(SPARE, shared) * threshold ** shared * (1 - threshold) ** (SPARE - shared)
+        missed += likely * (1 - threshold ** SPLITS * met) ** runs
+    return missed
+
+
+def runs_for(threshold: float, recall: float) -> int:
+    """Number of runs that finds a pair at ``threshold`` with probability ``recall``, in buckets of any size."""
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold ** SPLITS))
+    while _missed(threshold, runs) > 1 - recall:
+        runs += 1
+    return runs
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, threshold: float = 0.8,
                     recall: float = 0.999, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row of ``docs``: its key, ``class_id``, ``n_links``, ``copies`` and ``class_key``.
@@ -101,7 +126,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     as one with a count, never pair by pair. A text that is null or has no word links with nothing: its class is its
     own key and ``class_key`` is null. Rows with a null or repeated key are rows like others.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold ** SPLITS))
+    runs = runs_for(threshold, recall)
     longs = T.ArrayType(T.LongType())
     sketches = stored(per_text(docs, [key, *keep], text, [T.StructField("_key", T.LongType()), T.StructField("_paths", longs),
                                                           T.StructField("_spare", longs)], lambda t: _sketches(t, words, runs)))
@@ -131,7 +156,7 @@ def _grams(docs: DataFrame, key: str, text: str, words: int, involved: DataFrame
     return made.where("key is not null").groupBy("key").agg(F.first("grams").alias("grams"))
 
 
-def _buckets(found: DataFrame, further: int = 2) -> DataFrame:
+def _buckets(found: DataFrame, further: int = FURTHER) -> DataFrame:
     """Columns ``node`` and ``key``: the texts of each bucket, after splitting large buckets up to ``further`` times more."""
     rows = stored(found.select("key", F.explode("paths").alias("node")))
     done = None

@@ -65,6 +65,20 @@ def test_near_duplicates_equal_all_pairs(spark, odd_texts, monkeypatch, bucket_r
     assert jaccard_join.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_recall_holds_in_buckets_split_further():
+    rng, pairs = np.random.default_rng(5), 200_000
+    shared = rng.random((pairs, jaccard_join.SPARE)) < 0.8
+
+    def same_token():
+        return shared[np.arange(pairs), rng.integers(0, jaccard_join.SPARE, pairs)]
+
+    found = np.zeros(pairs, bool)
+    for _ in range(jaccard_join.runs_for(0.8, 0.999)):
+        ways = [same_token() & (same_token() | same_token()) for _ in range(2)]
+        found |= (rng.random(pairs) < 0.8 ** jaccard_join.SPLITS) & (ways[0] | ways[1])
+    assert 1 - found.mean() < 0.0013
+
+
 def test_decontamination(spark, odd_texts):
     item = prose(5, 40).split()
     items = spark.createDataFrame([("a", " ".join(item)), ("b", "only three words"), ("c", None), (None, prose(6, 20))], "item_id string, text string")
