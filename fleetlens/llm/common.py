@@ -16,7 +16,7 @@ from fleetlens.llm.words import batches as ranges
 from fleetlens.session import store_dir
 
 SLICE_CHARS = 4_000_000
-FIELD_BITS = 1 << 24
+FIELD_BLOCK = 1 << 16
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -78,27 +78,34 @@ def per_text(df: DataFrame, keep: Sequence[str], text: str, fields: Sequence[T.S
     return rows.mapInArrow(run, schema)
 
 
-def slots(hashes: np.ndarray) -> np.ndarray:
-    """Place of each 64-bit hash in a bit field: its low bits, as hashes chosen for being small have equal high bits."""
-    return hashes.view(np.int64) % FIELD_BITS
-
-
 class BitField:
-    """Which hashes a long column may hold: a field of fixed size, however many rows there are.
+    """Which hashes a long column may hold, as a field of 16 bits or more for each.
 
-    It spares a shuffle of what can't match; some of what passes doesn't match either, so an exact join follows.
+    It spares a shuffle of what can't match; some of what passes doesn't match either, so an exact join or count
+    follows. The field never grows beyond 128 MB. With more than 67 million hashes it lets more through, which costs
+    time but changes no result.
     """
 
     def __init__(self, df: DataFrame, column: str) -> None:
-        places = df.select(F.pmod(F.col(column), F.lit(FIELD_BITS)).alias("slot"))
-        rows = places.groupBy(F.expr("slot div 8").alias("byte")).agg(F.expr("bit_or(shiftleft(1, cast(slot % 8 as int)))").alias("bits"))
-        field = np.zeros(FIELD_BITS // 8, np.uint8)
-        for row in rows.toLocalIterator():
-            field[row.byte] = row.bits
-        self._shared = df.sparkSession.sparkContext.broadcast(field)
+        self.bits = 1 << min(30, max(24, (16 * df.count()).bit_length()))
+        # Hashes chosen for being small have equal high bits, so the low ones give the place.
+        slots = df.where(F.col(column).isNotNull()).select(F.pmod(F.col(column), F.lit(self.bits)).alias("slot")).distinct()
+
+        def block(group: pa.Table):
+            bits = np.zeros(FIELD_BLOCK, np.uint8)
+            slot = group.column("slot").to_numpy()
+            bits[slot % FIELD_BLOCK] = 1
+            return [pa.RecordBatch.from_arrays([pa.array(slot[:1] // FIELD_BLOCK), pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["block", "part"])]
+
+        parts = per_group(slots.withColumn("block", F.expr(f"slot div {FIELD_BLOCK}")), "block",
+                          T.StructType([T.StructField("block", T.LongType()), T.StructField("part", T.BinaryType())]), block)
+        field = np.zeros((self.bits // FIELD_BLOCK, FIELD_BLOCK // 8), np.uint8)
+        for row in parts.toLocalIterator():
+            field[row.block] = np.frombuffer(row.part, np.uint8)
+        self._shared = df.sparkSession.sparkContext.broadcast(field.ravel())
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        at = slots(hashes)
+        at = hashes.view(np.int64) % self.bits
         return (self._shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
