@@ -8,21 +8,23 @@ occurs before it and where its occurrences are, without unpacking the rest.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.byte_pairs import vocabulary_file
+from fleetlens.llm.byte_pairs import PATTERN, vocabulary_file
 from fleetlens.llm.common import slices, named, stored, table
-from fleetlens.llm.pieces import PieceCache
 
 SHARD_TOKENS = 1 << 20
 _BLOCK = 64  # bytes of a plane for each stored rank
@@ -46,7 +48,7 @@ class WaveletMatrix(NamedTuple):
             counts = np.bitwise_count(np.pad(packed, (0, -len(packed) % _BLOCK))).reshape(-1, _BLOCK).sum(axis=1, dtype=np.uint32)
             planes.append(packed)
             ranks.append(np.concatenate([np.zeros(1, np.uint32), np.cumsum(counts, dtype=np.uint32)]))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
             zeros.append(len(ones) - int(np.count_nonzero(ones)))
         return WaveletMatrix(len(ids), tuple(planes), tuple(ranks), tuple(zeros))
 
@@ -99,21 +101,84 @@ class WaveletMatrix(NamedTuple):
         out = np.zeros(self.size, np.uint16 if len(self.zeros) <= 16 else np.uint32)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.size) == 1
+            out[zeros:] |= out.dtype.type(1 << bit)
             above = np.empty_like(out)
-            above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | out.dtype.type(1 << bit)
+            above[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])] = out
             out = above
         return out
 
 
-@cache
-def _encoder(definition: str) -> PieceCache:
-    from tokenizers import Tokenizer
+# Characters but the line feed that every version of Unicode classes alike: visible ASCII and common letters.
+_KNOWN = "!-~À-ÖØ-öø-ɏΑ-ΡΣ-ώА-яぁ-ゖァ-ヺ一-龥가-힣"
+_SETTLED = re.compile(f"[\n{_KNOWN}]*")
+# A space before one of them always starts a new word.
+_CUT, _OTHER_SPACE = re.compile(f" (?=[{_KNOWN}])"), re.compile(f" (?![{_KNOWN}])")
+_POINTS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if visible, else one from 256 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
+
+class PieceIds(dict):
+    """Packed token ids of each piece of text that follows a space, worked out when it is first asked for.
+
+    Words of settled characters go straight to the tokenizer's merge rules, which spares most of the cost of a call;
+    others take the whole way through the tokenizer. Of more than ``most`` pieces those not met lately are forgotten.
+    """
+
+    def __init__(self, definition: str, most: int = 300_000) -> None:
+        super().__init__()
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.merge, self.most, self.older, self.letters = self.tokenizer.model.tokenize, most, {}, byte_letters()
+        first = json.loads(definition)
+        split = first["pre_tokenizer"] or {}
+        self.direct = first["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        self.words, self.points = regex.compile(PATTERN).findall, lru_cache(10_000)(self.merged)
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def merged(self, word: str) -> bytes:
+        return array("I", [token.id for token in self.merge(word.encode().decode("latin-1").translate(self.letters))]).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            if self.direct and _SETTLED.fullmatch(piece):
+                word = piece.rstrip(_POINTS)
+                if not word.isalpha():
+                    ids = b"".join(map(self.merged, self.words(" " + piece)))
+                elif word == piece:
+                    ids = self.merged(" " + piece)
+                else:
+                    ids = self[word] + self.points(piece[len(word):])
+            else:
+                ids = self.whole(" " + piece)
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """Packed ids of a text; null counts as empty."""
+        if not text:
+            return b""
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+        first, *rest = _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+
+
+@cache
+def _pieces(definition: str) -> PieceIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return PieceCache(lambda pieces: [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    return PieceIds(definition)
 
 
 def write_shards(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text", end_id: int = 0,
@@ -151,7 +216,7 @@ def write_shards(docs: DataFrame, definition: str, key: str = "doc_id", text: st
 
         arrow = list(to_arrow_schema(schema))
         for batch in (piece for whole in batches for piece in slices(whole, 1)):
-            for name, ids in zip(batch.column(0).to_pylist(), _encoder(shared.value)(batch.column(1).to_pylist()), strict=True):
+            for name, ids in zip(batch.column(0).to_pylist(), map(_pieces(shared.value).encode, batch.column(1).to_pylist()), strict=True):
                 if found and waiting + len(ids) // 4 + 1 > shard_tokens:
                     yield shard()
                     start, keys, found, waiting = start + waiting, [], [], 0
@@ -179,12 +244,15 @@ def read_shards(shards: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField("key", shards.schema["keys"].dataType.elementType), T.StructField("start", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def unpack(batches):
+        from pyspark.sql.pandas.types import to_arrow_type
+
+        key_type = to_arrow_type(schema["key"].dataType)
         for shard in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
             ends = np.cumsum(shard["lengths"])
             ids = matrix(shard["planes"], shard["ranks"], shard["zeros"], int(ends[-1])).tokens().astype("<u4")
             starts = np.concatenate([[0], ends[:-1]])
             yield pa.RecordBatch.from_arrays([
-                pa.array(shard["keys"], pa.int64()), pa.array(before[shard["part"]] + shard["part_start"] + starts, pa.int64()),
+                pa.array(shard["keys"], key_type), pa.array(before[shard["part"]] + shard["part_start"] + starts, pa.int64()),
                 pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())], names=schema.names)
 
     return shards.mapInArrow(unpack, schema)
