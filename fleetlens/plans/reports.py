@@ -9,10 +9,10 @@ replaces exactly its partition) and returns an index of what was written.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import indexes as ix
@@ -105,30 +105,34 @@ def _past(t: Tables, a: AsOf, *names: str) -> list[DataFrame]:
     return [upto(t[name], "sample_ts", a) for name in names]
 
 
-# Reports on every sample up to ``as_of``.
-HISTORY_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
+# Reports on every sample up to ``as_of``, each row stating what was known at its own ``sample_ts``.
+SAMPLE_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
     "statement_deltas": lambda t, a: sm.statement_deltas(t[S], a),
-    "statement_timeline": lambda t, a: sm.statement_timeline(t[S], a),
-    "approx_statement_timeline": lambda t, a: sm.approx_statement_timeline(t[S], a),
-    "latency_percentiles": lambda t, a: sm.latency_percentiles(t[S], a),
     "counter_deltas": lambda t, a: th.counter_deltas(t[T], a),
     "sessions_by_state": lambda t, a: ss.sessions_by_state(*_past(t, a, SE)),
     "connection_summary": lambda t, a: ss.connection_summary(*_past(t, a, SE, SET)),
-    "monitor_session_summary": lambda t, a: ss.monitor_session_summary(*_past(t, a, SE)),
     "wait_event_counts": lambda t, a: ss.wait_event_counts(*_past(t, a, SE)),
     "long_transactions": lambda t, a: ss.long_transactions(*_past(t, a, SE)),
     "blocked_sessions": lambda t, a: ss.blocked_sessions(*_past(t, a, SE)),
     "blocking_by_array": lambda t, a: ss.blocking_by_array(*_past(t, a, SE)),
-    "blocking_episodes": lambda t, a: ss.blocking_episodes(*_past(t, a, SE)),
     "blocking_pairs": lambda t, a: ss.blocking_pairs(*_past(t, a, L, SE)),
     "blocking_chain_roots": lambda t, a: ss.blocking_chain_roots(*_past(t, a, L, SE)),
     "lock_wait_tree": lambda t, a: ss.lock_wait_tree(*_past(t, a, L)),
     "lock_contention": lambda t, a: ss.lock_contention(*_past(t, a, L)),
     "waiting_locks": lambda t, a: ss.waiting_locks(*_past(t, a, L, SE)),
+}
+
+# Reports on all samples up to ``as_of`` together.
+HISTORY_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
+    "statement_timeline": lambda t, a: sm.statement_timeline(t[S], a),
+    "approx_statement_timeline": lambda t, a: sm.approx_statement_timeline(t[S], a),
+    "latency_percentiles": lambda t, a: sm.latency_percentiles(t[S], a),
+    "monitor_session_summary": lambda t, a: ss.monitor_session_summary(*_past(t, a, SE)),
+    "blocking_episodes": lambda t, a: ss.blocking_episodes(*_past(t, a, SE)),
     "locks_with_sessions": lambda t, a: ss.locks_with_sessions(*_past(t, a, L, SE, T)),
 }
 
-FLEET_REPORTS = CURRENT_REPORTS | HISTORY_REPORTS
+FLEET_REPORTS = CURRENT_REPORTS | SAMPLE_REPORTS | HISTORY_REPORTS
 
 
 def newest_sample(tables: Tables) -> dt.datetime | None:
@@ -200,7 +204,7 @@ def run_reports(spark: SparkSession, tables: Tables, store: str, as_of: AsOf = N
     def write(item: tuple[str, Callable[[Tables, AsOf], DataFrame]]) -> tuple[str, str, int]:
         name, build = item
         written = Observation()
-        df = build(tables if name in HISTORY_REPORTS else current, as_of).withColumn("as_of", F.lit(text)).observe(written, F.count(F.lit(1)).alias("rows"))
+        df = build(current if name in CURRENT_REPORTS else tables, as_of).withColumn("as_of", F.lit(text)).observe(written, F.count(F.lit(1)).alias("rows"))
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(
             f"{store.rstrip('/')}/{name}")
         return name, text, written.get["rows"]
@@ -220,6 +224,95 @@ def report_batch_run(spark: SparkSession, base: str) -> DataFrame:
 
 REPORT_PERIOD_US = 5 * 60 * 1_000_000
 INDEX_SCHEMA = "report string, as_of string, rows bigint, period bigint"
+CLUSTER_BITS = 40
+RUNS_TOGETHER = 200
+
+
+class ReportRuns:
+    """Snapshot tables as they stood at many report times at once, so that a report needs one plan for all of them.
+
+    A cluster has a copy for each run, whose id holds the number of the run above CLUSTER_BITS bits of the cluster's own
+    id. Reports treat copies as clusters of their own. A row counts from its sample until the next one of its object, so
+    a history of current rows is about as long as the history itself.
+    """
+
+    def __init__(self, tables: Tables, times: Sequence[dt.datetime]) -> None:
+        self.times = F.array(*(F.lit(t).cast("timestamp_ntz") for t in times))
+        self.texts = F.array(*(F.lit(_as_of_text(t)) for t in times))
+        self.tables = {name: upto(t, "sample_ts", times[-1]) for name, t in tables.items()}
+        self.as_of = F.get(self.times, self._run())
+        self.current = {name: self._valid(latest(self.tables[name], [*keys, "sample_ts"]), keys) for name, keys in OBJECT_KEYS.items() if name in tables}
+        if SE in tables:
+            samples = self._valid(self.tables[SE].select("cluster_id", "sample_ts").distinct(), ["cluster_id"], copy=False)
+            for name in {SE, L} & {*tables}:
+                self.current[name] = self._copied(self.tables[name].join(samples, ["cluster_id", "sample_ts"]), self.tables[name].columns)
+
+    @staticmethod
+    def _run() -> Column:
+        return F.shiftright("cluster_id", CLUSTER_BITS).cast("int")
+
+    def _first(self, ts: Column) -> Column:
+        """Number of the first run at or after a time."""
+        return F.size(F.filter(self.times, lambda t: t < ts))
+
+    def _copied(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """A copy of each row for every run from ``_first`` up to but not including ``_end``."""
+        runs = F.explode(F.sequence("_first", F.col("_end") - 1)).alias("_run")
+        own = F.when(F.col("cluster_id").between(0, (1 << CLUSTER_BITS) - 1), F.col("cluster_id")).otherwise(
+            F.raise_error(F.lit("cluster ids must be below 2^40")).cast("long"))
+        out = rows.where("_first < _end").select(*columns, runs).withColumn("cluster_id", F.shiftleft(F.col("_run").cast("long"), CLUSTER_BITS) + own)
+        return out.select(*columns)
+
+    def _valid(self, rows: DataFrame, keys: Sequence[str], copy: bool = True) -> DataFrame:
+        """Rows of an object, each until the object's next one."""
+        following = F.lead("sample_ts").over(Window.partitionBy(*keys).orderBy("sample_ts"))
+        out = rows.withColumn("_next", following).withColumn("_first", self._first(F.col("sample_ts"))).withColumn(
+            "_end", F.when(F.col("_next").isNull(), F.size(self.times)).otherwise(self._first(F.col("_next"))))
+        return self._copied(out, rows.columns) if copy else out.drop("_next")
+
+    def _since(self, rows: DataFrame) -> DataFrame:
+        """Rows with a ``sample_ts``, each for every run from its time on."""
+        return self._copied(rows.withColumn("_first", self._first(F.col("sample_ts"))).withColumn("_end", F.size(self.times)), rows.columns)
+
+    def report(self, name: str, build: Callable[[Tables, AsOf], DataFrame]) -> DataFrame:
+        """The report for all runs, with its report time as text in ``as_of``."""
+        if name in SAMPLE_REPORTS:
+            rows = self._since(build(self.tables, None))
+        elif name in HISTORY_REPORTS:
+            # Of tables only the names matter here, so the newest rows will do.
+            rows = build({**self.current, **{n: self._since(self.tables[n]) for n in (S, SE, L) if n in self.tables}}, self.as_of)
+        else:
+            rows = build(self.current, self.as_of)
+        return rows.withColumns({"as_of": F.get(self.texts, self._run()), "cluster_id": F.col("cluster_id").bitwiseAND((1 << CLUSTER_BITS) - 1)})
+
+
+def run_reports_at(spark: SparkSession, tables: Tables, store: str, times: Sequence[dt.datetime],
+                   reports: Mapping[str, Callable[[Tables, AsOf], DataFrame]] = FLEET_REPORTS, parallel: int = 8) -> list[tuple[str, str, int]]:
+    """Write every report as of each of ``times`` (ascending), as ``run_reports`` would one by one, with one plan for each report.
+
+    Returns (report, as_of, rows) of every run, empty reports included.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from fleetlens.session import lineage_cut
+
+    runs = ReportRuns(tables, times)
+    cut = lineage_cut(spark) or (lambda df: df.cache())
+    texts = [_as_of_text(t) for t in times]
+
+    def write(item: tuple[str, Callable[[Tables, AsOf], DataFrame]]) -> list[tuple[str, str, int]]:
+        name, build = item
+        path = f"{store.rstrip('/')}/{name}"
+        rows = runs.report(name, build)
+        # One task writes a run, unless the run is large.
+        rows.hint("rebalance", F.col("as_of")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
+        written = spark.read.schema(rows.schema).parquet(path).where(F.col("as_of").isin(texts)).groupBy("as_of").count()
+        counts = {r["as_of"]: r["count"] for r in written.collect()}
+        return [(name, text, counts.get(text, 0)) for text in texts]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        runs.current = dict(zip(runs.current, pool.map(cut, runs.current.values())))
+        return [row for rows in pool.map(write, reports.items()) for row in rows]
 
 
 def run_report_stream(spark: SparkSession, base: str, store: str, checkpoint: str, once: bool = True,
@@ -227,10 +320,11 @@ def run_report_stream(spark: SparkSession, base: str, store: str, checkpoint: st
     """Run the report set once for every five-minute period of event time that has samples.
 
     The stream is the union of the sample times of the snapshot tables as they
-    arrive. Each period of a micro-batch that has no run yet gets one, oldest
-    first, as of the newest sample the batch has in it, over the tables as they
-    are. A run ends by writing its index to ``store/_index/period=<n>``, so a
-    batch replayed after a failure goes on with the periods still missing.
+    arrive. Each period of a micro-batch that has no run yet gets one, as of
+    the newest sample the batch has in it, over the tables as they are. All
+    runs of a batch share their plans, RUNS_TOGETHER at a time. They end by
+    writing their index to ``store/_index/period=<n>``, so a batch replayed
+    after a failure goes on with the periods still missing.
     """
     from fleetlens.plans.streams import stream_of
 
@@ -253,9 +347,13 @@ def run_report_stream(spark: SparkSession, base: str, store: str, checkpoint: st
         newest = (batch.filter(F.col("sample_ts").isNotNull()).groupBy(period.alias("period"))
                   .agg(F.max("sample_ts").alias("as_of")).collect())
         before = periods_done() if newest else set()
-        for number, as_of in sorted(tuple(r) for r in newest if r[0] not in before):
-            index = run_reports(spark, snapshot_tables(spark, base), store, as_of, reports)
-            index.coalesce(1).write.mode("overwrite").parquet(f"{done}/period={number}")
+        missing = sorted(tuple(r) for r in newest if r[0] not in before)
+        for start in range(0, len(missing), RUNS_TOGETHER):
+            runs = missing[start:start + RUNS_TOGETHER]
+            index = run_reports_at(spark, snapshot_tables(spark, base), store, [as_of for _, as_of in runs], reports)
+            numbers = {_as_of_text(as_of): number for number, as_of in runs}
+            rows = spark.createDataFrame([(*row, numbers[row[1]]) for row in index], INDEX_SCHEMA)
+            rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(done)
 
     jobs.run_batches(times, handle, checkpoint, once=once).awaitTermination()
 

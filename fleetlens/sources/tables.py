@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources.schemas import SCHEMAS
 
-AsOf = dt.datetime | str | None
+# A column gives each row, or each cluster, a report time of its own.
+AsOf = dt.datetime | str | Column | None
 
 
 def table_path(base: str, name: str) -> str:
@@ -35,8 +36,8 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 
 
 def as_of_literal(as_of: AsOf):
-    if as_of is None:
-        return None
+    if as_of is None or isinstance(as_of, Column):
+        return as_of
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     return F.lit(as_of).cast("timestamp_ntz")

@@ -54,6 +54,23 @@ def sampled_periods(spark):
     return sorted(r[0] for r in sessions.select(F.window("sample_ts", "5 minutes").start).distinct().collect())
 
 
+def test_runs_that_share_a_plan_equal_single_runs(spark):
+    """Reports of every kind: on current rows, on ages, across clusters, per sample and on whole histories."""
+    names = ("top_bloated_tables", "vacuum_overdue", "settings_drift", "connection_pressure", "active_sessions", "longest_lock_holders",
+             "statement_deltas", "connection_summary", "latency_percentiles", "monitor_session_summary", "locks_with_sessions")
+    tables = reports.snapshot_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    store = tempfile.mkdtemp(prefix="report-runs-")
+    sampled = sorted(r[0] for r in tables["session_samples"].select("sample_ts").distinct().collect())
+    times = [sampled[3], sampled[len(sampled) // 2], sampled[-2]]
+    counts = reports.run_reports_at(spark, tables, store, times, {n: reports.FLEET_REPORTS[n] for n in names})
+    assert len(counts) == len(names) * len(times)
+    for name, text, rows in counts:
+        direct = reports.FLEET_REPORTS[name](tables, text)
+        schema = direct.withColumn("as_of", F.lit(text)).schema
+        stored = spark.read.schema(schema).parquet(f"{store}/{name}").filter(F.col("as_of") == text).select(*direct.columns)
+        assert stored.count() == rows and spark_rows(stored) == spark_rows(direct), (name, text)
+
+
 def test_report_stream_runs_once_for_every_period_with_samples(spark):
     base, store = tempfile.mkdtemp(prefix="periods-"), tempfile.mkdtemp(prefix="report-stream-")
     chosen = {n: reports.FLEET_REPORTS[n] for n in ("bloat_summary", "sessions_by_user")}
