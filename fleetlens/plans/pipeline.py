@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import quality as q
+from fleetlens.operators import reach
 from fleetlens.sources.schemas import PIPELINE_TABLES
 from fleetlens.sources.tables import read_table
 
@@ -159,3 +160,7 @@ def duplicate_root_cause_explained(spark: SparkSession, base: str) -> DataFrame:
 
 def ingestion_delay(spark: SparkSession, base: str) -> DataFrame:
     return q.ingestion_delay(read_table(spark, base, "messages"))
+
+
+def group_risk_reach(spark: SparkSession, base: str, group: int | None = None) -> DataFrame:
+    return reach.group_risk_reach(_t(spark, base, "entities"), _t(spark, base, "group_memberships"), _t(spark, base, "entity_relations"), group)
