@@ -22,12 +22,13 @@ from fleetlens.llm.words import batches as ranges
 from fleetlens.llm.words import mix, ngrams, prefix_hashes
 
 MOST_WORDS = 5
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_000_000
 
 # In decimals, as the products may pass 64 bits.
 SCORE = ("cast(1000 as decimal(38,0)) * cast(n as decimal(38,0)) * cast(total as decimal(38,0)) div "
          "(cast(l as decimal(38,0)) * cast(r as decimal(38,0)))")
 
+_BREAK = np.zeros(1, np.uint64)
 # Byte -> 0 between words, 1 between pieces, else the lower-cased byte.
 _CLASS = np.arange(256, dtype=np.uint8)
 _CLASS[0x41:0x5B] += 32
@@ -52,58 +53,68 @@ def _words(texts: list[str | None], lang: str):
 
 
 def _by_language(batches):
-    """Language, texts: of a few megabytes at a time."""
+    """Language and texts, about a megabyte at a time."""
     for part in (piece for whole in batches for piece in slices(whole, 1)):
         groups = defaultdict(list)
         for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
             groups[lang].append(text)
         for lang, texts in groups.items():
-            for start, end in ranges([len(t or "") for t in texts], 2_000_000):
+            for start, end in ranges([len(t or "") for t in texts]):
                 yield lang, texts[start:end]
 
 
 def _count_words(batches):
     for lang, texts in _by_language(batches):
-        data, hashes, starts, ends, _ = _words(texts, lang)
-        found, first, count = np.unique(hashes, return_index=True, return_counts=True)
-        joined = data.tobytes()
-        words = [joined[s:e].decode("utf-8", "replace") for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(words, pa.string()),
-                                          pa.array(count)], names=["lang", "hash", "word", "n"])
+        found, count = np.unique(_words(texts, lang)[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(count)], names=["lang", "hash", "n"])
 
 
 def _sequences(texts: DataFrame, frequent: BitField) -> DataFrame:
-    """Frequent words in order, 0 wherever a phrase can't go on; ``words`` counts all words."""
+    """Frequent words in order, 0 wherever a phrase can't go on; ``words`` counts all words.
+
+    A task spells each word once: the hashes in ``spelled`` have the texts in ``as``.
+    """
 
     def run(batches):
+        known: set[int] = set()
         for lang, texts in _by_language(batches):
-            _, hashes, _, _, piece = _words(texts, lang)
-            rare = ~frequent.may_hold(hashes)
+            data, hashes, starts, ends, piece = _words(texts, lang)
+            if not len(hashes):
+                continue
+            common = frequent.may_hold(hashes)
+            found, first = np.unique(hashes[common], return_index=True)
+            new = [i for i, h in enumerate(found.tolist()) if h not in known]
+            known.update(found[new].tolist())
+            at = np.flatnonzero(common)[first[new]]
+            spelled = [data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
             breaks = np.flatnonzero(np.diff(piece)) + 1
-            kept = np.insert(np.where(rare, np.uint64(0), hashes), breaks, np.uint64(0))
+            kept = np.insert(np.where(common, hashes, np.uint64(0)), breaks, np.uint64(0))
             # Of several breaks in a row one is enough.
             kept = kept[(kept != 0) | np.concatenate([[True], kept != 0])[:-1]]
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([len(hashes)]), pa.array([kept.tobytes()])], names=["lang", "words", "sequence"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([len(hashes)]), pa.array([len(kept)]),
+                                              pa.array([pa.compress(kept, "zstd", asbytes=True)]), pa.array([found[new].view(np.int64)], pa.list_(pa.int64())), pa.array([spelled], pa.list_(pa.string()))],
+                                             names=["lang", "words", "size", "sequence", "spelled", "as"])
 
-    return texts.mapInArrow(run, "lang string, words long, sequence binary")
+    return texts.mapInArrow(run, "lang string, words long, size long, sequence binary, spelled array<long>, as array<string>")
 
 
 def _shards(batches):
-    """Language, number of all its words in the corpus, number of words here, and their sequence: one shard at a time."""
-    held, size = defaultdict(list), 0
+    """Language, number of its words here, and their sequence: one shard at a time."""
+    held, held_words = defaultdict(list), 0
     for batch in batches:
-        for lang, total, words, sequence in zip(*(batch.column(c).to_pylist() for c in ("lang", "total", "words", "sequence")), strict=True):
-            held[lang, total].append((words, sequence))
-            size += len(sequence) // 8
-            if size >= SHARD_WORDS:
+        for i in range(batch.num_rows):
+            lang, words, size, sequence = (batch.column(c)[i].as_py() for c in ("lang", "words", "size", "sequence"))
+            held[lang].append((words, pa.decompress(sequence, 8 * size, "zstd")))
+            held_words += size
+            if held_words >= SHARD_WORDS:
                 yield from _joined(held)
-                held, size = defaultdict(list), 0
+                held, held_words = defaultdict(list), 0
     yield from _joined(held)
 
 
 def _joined(held):
-    for (lang, total), parts in held.items():
-        yield lang, total, sum(words for words, _ in parts), np.frombuffer(bytes(8).join(s for _, s in parts), np.uint64)
+    for lang, parts in held.items():
+        yield lang, sum(words for words, _ in parts), np.concatenate([piece for _, s in parts for piece in (np.frombuffer(s, np.uint64), _BREAK)])
 
 
 def _phrases(sequence: np.ndarray, size: int, shorter: BitField | None) -> tuple[np.ndarray, np.ndarray]:
@@ -125,24 +136,29 @@ def frequent_phrases(texts: DataFrame, least: int = 100) -> tuple[DataFrame, Dat
     ``texts`` has the columns lang and text. Phrases have size, key (packed hashes of their words) and n; words have
     lang, key, word and total, the number of all words of the language.
     """
-    counted = texts.mapInArrow(_count_words, "lang string, hash long, word string, n long")
-    counted = stored(counted.groupBy("lang", "hash", "word").agg(F.sum("n").alias("n")))
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = stored(counted.where(F.col("n") >= least).join(totals, "lang"))
-    sequences = stored(_sequences(texts, BitField(words, "hash")).join(totals, "lang"))
-    packed = words.withColumn("key", F.unhex(F.lpad(F.hex("hash"), 16, "0")))
-    found, shorter = packed.select(F.lit(1).alias("size"), "key", "n"), None
+    counted = stored(texts.mapInArrow(_count_words, "lang string, hash long, n long").groupBy("lang", "hash").agg(F.sum("n").alias("n")))
+    # One number for each language.
+    totals = {r["lang"]: r["total"] for r in counted.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
+    frequent = stored(counted.where(F.col("n") >= least))
+    written = stored(_sequences(texts, BitField(frequent, "hash")))
+    sequences = written.select("lang", "words", "size", "sequence")
+    key = F.unhex(F.lpad(F.hex("hash"), 16, "0")).alias("key")
+    words = written.select("lang", F.explode(F.arrays_zip("spelled", "as")).alias("one")).select(
+        "lang", F.col("one.spelled").alias("hash"), F.col("one.as").alias("word")).distinct()
+    total = texts.sparkSession.createDataFrame([*totals.items()], "lang string, total long")
+    words = words.join(total, "lang").select("lang", key, "word", "total")
+    found, shorter = frequent.select(F.lit(1).alias("size"), key, "n"), None
     for size in range(2, MOST_WORDS + 1):
 
         def mine(batches, size=size, shorter=shorter):
-            for _, total, words, sequence in _shards(batches):
+            for lang, words, sequence in _shards(batches):
                 hashes, count = np.unique(_phrases(sequence, size, shorter)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[count * total >= least * words].view(np.int64))], names=["hash"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[count * totals[lang] >= least * words].view(np.int64))], names=["hash"])
 
         candidates = BitField(stored(sequences.mapInArrow(mine, "hash long").distinct()), "hash")
 
         def count(batches, size=size, shorter=shorter, candidates=candidates):
-            for _, _, _, sequence in _shards(batches):
+            for _, _, sequence in _shards(batches):
                 at, hashes = _phrases(sequence, size, shorter)
                 at, hashes = (values[candidates.may_hold(hashes)] for values in (at, hashes))
                 hashes, first, count = np.unique(hashes, return_index=True, return_counts=True)
@@ -154,7 +170,7 @@ def frequent_phrases(texts: DataFrame, least: int = 100) -> tuple[DataFrame, Dat
         phrases = stored(phrases.where(F.col("n") >= least))
         found = found.union(phrases.select(F.lit(size), "key", "n"))
         shorter = BitField(phrases, "hash")
-    return stored(found), packed.select("lang", "key", "word", "total")
+    return stored(found), stored(words)
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str = "lang", text: str = "text", cover: int = 100) -> DataFrame:
