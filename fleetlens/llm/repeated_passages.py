@@ -56,8 +56,9 @@ def anchored(texts: list[bytes]):
         return data, tuple(np.zeros(0, np.int64) for _ in range(7))
     total, down = prefix_hashes(data)
     grams = mix((total[GRAM:] - total[:-GRAM]) * down[:len(data) - GRAM + 1])
-    # The place in the low bits makes the leftmost of equal hashes the smallest.
-    low = np.uint64((1 << len(data).bit_length()) - 1)
+    # The place in the low bits makes the leftmost of equal hashes the smallest. Up to 16 MB their number doesn't depend
+    # on what else is in the batch, so equal strings get equal anchors.
+    low = np.uint64((1 << max(24, len(data).bit_length())) - 1)
     anchor = (_sliding_min(grams & ~low | np.arange(len(grams), dtype=np.uint64), REACH + 1) & low).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     inside = np.flatnonzero(text[:len(anchor)] == text[LENGTH - 1:])
