@@ -30,7 +30,7 @@ class PieceCache:
         self._older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
-        for start, end in batches([len(t or "") for t in texts]):
+        for start, end in batches([len(t or "") for t in texts], 1_000_000):
             # The first piece of a text has no space before it; all others do, which isn't kept.
             split = [(_CUT.split(t) if _OTHER_SPACE.search(t) else t.split(" ")) if t else [""] for t in texts[start:end]]
             firsts = self.encode([pieces[0] for pieces in split])

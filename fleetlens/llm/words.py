@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 300_000  # a text's arrays take about a hundred times as much memory for a moment
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
