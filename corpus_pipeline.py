@@ -6,7 +6,7 @@ stages but the last return the columns they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.byte_pairs import encode_texts, vocabulary_file
@@ -34,14 +34,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     # The id alone may be null or repeated; with a hash of the text it tells rows apart that differ.
     text_hash = fresh(docs, "text_hash")
     hashed = docs.withColumn(text_hash, F.xxhash64("text"))
-    row = F.struct(F.col("doc_id"), F.col(text_hash).alias("text_hash"))
-    found = stored(near_duplicates(hashed, keep=[text_hash]).select(row.alias("row"), "class_key").where("class_key is not null"))
-    first = found.groupBy("class_key").agg(F.min("row").alias("first"))
-    dropped = stored(found.join(first, "class_key").where("row <> first").select("row").distinct())
-    name, nth = fresh(hashed, "row"), fresh(hashed, "nth")
-    rest = hashed.withColumn(name, row).join(dropped.withColumnRenamed("row", name), name, "left_anti")
-    rest = rest.withColumn(nth, F.row_number().over(Window.partitionBy(name).orderBy(text_hash))).where(F.col(nth) == 1)
-    return rest.select(*(named(rest, c) for c in docs.columns))
+    name = fresh(hashed, "row")
+    hashed = hashed.withColumn(name, F.struct(F.col("doc_id"), F.col(text_hash).alias("text_hash")))
+    found = stored(near_duplicates(hashed, keep=[name]).select(F.col(name).alias("row"), "class_key").where("class_key is not null"))
+    first = stored(found.groupBy("class_key").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    dropped = stored(found.join(first, "class_key").where("row <> first").select(F.col("row").alias(name)).distinct())
+    # Which rows go is settled without their texts. Only texts of rows that repeat are moved to be compared.
+    repeated = stored(hashed.groupBy(name).count().where("count > 1").select(name))
+    kept = hashed.join(dropped, name, "left_anti")
+    kept = kept.join(repeated, name, "left_anti").unionByName(kept.join(repeated, name, "left_semi").dropDuplicates([name]))
+    return kept.select(*(named(kept, c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
