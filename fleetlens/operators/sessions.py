@@ -65,7 +65,7 @@ def long_running_queries(sessions: DataFrame, as_of: AsOf = None, min_secs: int
     micros = F.timestamp_diff("MICROSECOND", F.col("query_start"), F.col("sample_ts"))
     rows = sessions_now(sessions, as_of).filter((F.col("state") == "active") & (micros > min_secs * 1_000_000))
     return rows.select("cluster_id", "pid", "usename",
-                       round_ratio(micros, F.lit(60_000_000)).alias("minutes"), "query").orderBy("cluster_id", F.desc("minutes"), "pid")
+                       round_ratio(micros, F.lit(60_000_000)).alias("minutes"), "query").orderBy("cluster_id", micros.desc(), "pid")
 
 
 LONG_RUNNING_QUERIES_SQL = f"""

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import any_contains, any_like, first_chars, ladder, pct, round_half_away, round_ratio, top_per
-from fleetlens.sources.tables import AsOf, latest, latest_sql, upto
+from fleetlens.sources.schemas import SCHEMAS
+from fleetlens.sources.tables import AsOf, latest, latest_sql, upto, with_as_of
 
 KEY = ["cluster_id", "queryid"]
 # Statements of the monitor itself, and protocol-level DEALLOCATE, are left out of rankings.
@@ -425,3 +426,40 @@ FROM (SELECT DISTINCT * FROM statement_samples) h
 JOIN (SELECT cluster_id, queryid FROM {LATEST} WHERE calls > 10) f USING (cluster_id, queryid)
 GROUP BY h.cluster_id, h.queryid
 """
+
+
+def statement_regressions(stmts: DataFrame, as_of: AsOf = None, days: int = 7, factor: float = 2.0) -> DataFrame:
+    """Statements whose mean time in the last ``days`` days is over ``factor`` times that of as many days before.
+
+    Each sample adds what its counters rose by, or their own values after a reset (calls fell). Exact repeats add
+    nothing. One shuffle by statement serves the differences and the sums.
+    """
+    w = Window.partitionBy(*KEY).orderBy("sample_ts", *stmts.columns)
+    rows = with_as_of(upto(stmts, "sample_ts", as_of), stmts, "sample_ts", as_of, "_as_of")
+    before = F.lag("calls").over(w)
+    added = lambda c: F.when(F.col("calls") < before, F.col(c)).when(before.isNotNull(), F.col(c) - F.lag(c).over(w))
+    age = lambda n: F.col("sample_ts") > F.col("_as_of") - F.make_dt_interval(F.lit(n))
+    rows = rows.withColumns({"_calls": added("calls"), "_ms": added("total_exec_time"), "_after": age(days), "_before": ~age(days) & age(2 * days)})
+    sums = [F.sum(F.when(F.col(period), F.col(c))).alias(f"{c}{period}") for c in ("_calls", "_ms") for period in ("_before", "_after")]
+    last = F.max_by("query", F.struct("sample_ts", *stmts.columns)).alias("query")
+    found = rows.groupBy(*KEY).agg(last, *sums).where("_calls_before > 0 and _calls_after > 0").select(
+        *KEY, "query", F.col("_calls_before").alias("calls_before"), F.col("_calls_after").alias("calls_after"),
+        (F.col("_ms_before") / F.col("_calls_before")).alias("mean_ms_before"), (F.col("_ms_after") / F.col("_calls_after")).alias("mean_ms_after"))
+    slower = found.where((F.col("mean_ms_before") > 0) & (F.col("mean_ms_after") > factor * F.col("mean_ms_before")))
+    return slower.withColumn("ratio", F.col("mean_ms_after") / F.col("mean_ms_before"))
+
+
+_IN_ORDER = ", ".join(f'"{f.name}" NULLS FIRST' for f in SCHEMAS["statement_samples"].fields)
+STATEMENT_REGRESSIONS_SQL = f"""
+WITH l AS (SELECT *, lag(calls) OVER w AS pc, lag(total_exec_time) OVER w AS pt, row_number() OVER w AS n,
+                  (SELECT max(sample_ts) FROM statement_samples) AS a
+           FROM statement_samples WINDOW w AS (PARTITION BY cluster_id, queryid ORDER BY sample_ts, {_IN_ORDER})),
+d AS (SELECT *, CASE WHEN calls < pc THEN calls ELSE calls - pc END AS dc,
+             CASE WHEN calls < pc THEN total_exec_time ELSE total_exec_time - pt END AS dt,
+             sample_ts > a - INTERVAL 7 DAY AS late, sample_ts > a - INTERVAL 14 DAY AND sample_ts <= a - INTERVAL 7 DAY AS early FROM l),
+s AS (SELECT cluster_id, queryid, arg_max(query, n) AS query, sum(dc) FILTER (early)::BIGINT AS cb, sum(dc) FILTER (late)::BIGINT AS ca,
+             sum(dt) FILTER (early) AS tb, sum(dt) FILTER (late) AS ta FROM d GROUP BY cluster_id, queryid)
+SELECT cluster_id, queryid, query, cb AS calls_before, ca AS calls_after, tb / cb AS mean_ms_before, ta / ca AS mean_ms_after,
+       (ta / ca) / (tb / cb) AS ratio
+FROM s WHERE cb > 0 AND ca > 0 AND tb / cb > 0 AND ta / ca > 2 * (tb / cb)
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import ladder, micros_between, pct, round_ratio, top_per
-from fleetlens.sources.tables import AsOf, latest, latest_sql, with_as_of
+from fleetlens.sources.schemas import SCHEMAS
+from fleetlens.sources.tables import AsOf, latest, latest_sql, upto, with_as_of
 
 KEY = ["cluster_id", "relid"]
 NAMES = ["schemaname", "relname"]
@@ -604,3 +605,38 @@ SELECT cluster_id, schemaname, relname, n_live_tup AS live_tuples, n_dead_tup AS
                 9999)::BIGINT AS days_since_autovacuum
 FROM {LATEST}
 """
+
+
+def vacuum_effect(tables: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Per table, the vacuums between its samples, the dead rows before and after them, and how many removed none.
+
+    A vacuum lies between two samples if the later one reports a vacuum after the earlier one was taken. Exact repeated
+    samples count once; tables without a vacuum have no row.
+    """
+    from pyspark.sql import Window
+
+    every = F.struct(*tables.columns)
+    w = Window.partitionBy(*KEY).orderBy("sample_ts", *tables.columns)
+    rows = upto(tables, "sample_ts", as_of).withColumn("_repeat", every.eqNullSafe(F.lag(every).over(w))).where(~F.col("_repeat"))
+    rows = rows.withColumns({"_ts": F.lag("sample_ts").over(w), "_dead": F.lag("n_dead_tup").over(w)})
+    vacuumed = F.greatest("last_vacuum", "last_autovacuum") > F.col("_ts")
+    over = lambda c: F.sum(F.when(vacuumed, F.col(c)))
+    names = F.max(F.struct("sample_ts", *tables.columns)).alias("_last")
+    found = rows.groupBy(*KEY).agg(names, F.count_if(vacuumed).alias("vacuums"), over("_dead").alias("dead_before"), over("n_dead_tup").alias("dead_after"),
+                                   F.count_if(vacuumed & (F.col("_dead") > 0) & (F.col("n_dead_tup") >= F.col("_dead"))).alias("without_effect"))
+    return found.where("vacuums > 0").select(*KEY, "_last.schemaname", "_last.relname", "vacuums", "dead_before", "dead_after",
+                                             pct(F.col("dead_before") - F.col("dead_after"), "dead_before").alias("removed_pct"), "without_effect")
+
+
+_IN_ORDER = ", ".join(f'"{f.name}" NULLS FIRST' for f in SCHEMAS["table_samples"].fields)
+VACUUM_EFFECT_SQL = f"""
+WITH l AS (SELECT *, lag(sample_ts) OVER w AS ps, lag(n_dead_tup) OVER w AS pd, row_number() OVER w AS n
+           FROM (SELECT DISTINCT * FROM table_samples) WINDOW w AS (PARTITION BY cluster_id, relid ORDER BY sample_ts, {_IN_ORDER})),
+v AS (SELECT *, coalesce(last_vacuum > ps, false) OR coalesce(last_autovacuum > ps, false) AS vac FROM l),
+s AS (SELECT cluster_id, relid, arg_max(schemaname, n) AS schemaname, arg_max(relname, n) AS relname, count(*) FILTER (vac) AS vacuums,
+             sum(pd) FILTER (vac)::BIGINT AS b, sum(n_dead_tup) FILTER (vac)::BIGINT AS a,
+             count(*) FILTER (vac AND pd > 0 AND n_dead_tup >= pd) AS none FROM v GROUP BY cluster_id, relid)
+SELECT cluster_id, relid, schemaname, relname, vacuums, b, a,
+       round((100 * (b - a))::DECIMAL(38,6) / nullif(b, 0), 2)::DECIMAL(38,2) AS removed_pct, none
+FROM s WHERE vacuums > 0
+"""

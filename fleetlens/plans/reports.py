@@ -126,6 +126,8 @@ SAMPLE_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
 HISTORY_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
     "statement_timeline": lambda t, a: sm.statement_timeline(t[S], a),
     "approx_statement_timeline": lambda t, a: sm.approx_statement_timeline(t[S], a),
+    "statement_regressions": lambda t, a: sm.statement_regressions(t[S], a),
+    "vacuum_effect": lambda t, a: th.vacuum_effect(t[T], a),
     "latency_percentiles": lambda t, a: sm.latency_percentiles(t[S], a),
     "monitor_session_summary": lambda t, a: ss.monitor_session_summary(*_past(t, a, SE)),
     "blocking_episodes": lambda t, a: ss.blocking_episodes(*_past(t, a, SE)),
@@ -279,8 +281,7 @@ class ReportRuns:
         if name in SAMPLE_REPORTS:
             rows = self._since(build(self.tables, None))
         elif name in HISTORY_REPORTS:
-            # Of tables only the names matter here, so the newest rows will do.
-            rows = build({**self.current, **{n: self._since(self.tables[n]) for n in (S, SE, L) if n in self.tables}}, self.as_of)
+            rows = build({n: self._since(t) for n, t in self.tables.items()}, self.as_of)
         else:
             rows = build(self.current, self.as_of)
         return rows.withColumns({"as_of": F.get(self.texts, self._run()), "cluster_id": F.col("cluster_id").bitwiseAND((1 << CLUSTER_BITS) - 1)})

@@ -78,3 +78,7 @@ def latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
 
 def top_statement_seconds(spark: SparkSession, base: str) -> DataFrame:
     return s.top_statement_seconds(_stmts(spark, base))
+
+
+def statement_regressions(spark: SparkSession, base: str) -> DataFrame:
+    return s.statement_regressions(_stmts(spark, base))

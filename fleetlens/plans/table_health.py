@@ -110,3 +110,7 @@ def dead_rows_over(spark: SparkSession, base: str) -> DataFrame:
 
 def table_detail(spark: SparkSession, base: str) -> DataFrame:
     return t.table_detail(_tables(spark, base))
+
+
+def vacuum_effect(spark: SparkSession, base: str) -> DataFrame:
+    return t.vacuum_effect(_tables(spark, base))

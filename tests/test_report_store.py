@@ -57,7 +57,8 @@ def sampled_periods(spark):
 def test_runs_that_share_a_plan_equal_single_runs(spark):
     """Reports of every kind: on current rows, on ages, across clusters, per sample and on whole histories."""
     names = ("top_bloated_tables", "vacuum_overdue", "settings_drift", "connection_pressure", "active_sessions", "longest_lock_holders",
-             "statement_deltas", "connection_summary", "latency_percentiles", "monitor_session_summary", "locks_with_sessions")
+             "statement_deltas", "connection_summary", "latency_percentiles", "monitor_session_summary", "locks_with_sessions", "vacuum_effect",
+             "statement_regressions")
     tables = reports.snapshot_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     store = tempfile.mkdtemp(prefix="report-runs-")
     sampled = sorted(r[0] for r in tables["session_samples"].select("sample_ts").distinct().collect())
