@@ -150,3 +150,66 @@ SELECT d.cluster_id, commits, rollbacks, {_pct_sql("rollbacks", "commits + rollb
                               THEN 'SIGNIFICANT' ELSE 'MINOR' END AS verdict
 FROM d JOIN t ON d.cluster_id = t.cluster_id
 """
+
+
+LOAD_COUNTERS = ("xact_commit", "xact_rollback", "blks_hit", "blks_read", "temp_bytes")
+
+
+def setting_change_effect(settings: DataFrame, databases: DataFrame, days: int = 7) -> DataFrame:
+    """Every change of a setting with its cluster's load in the ``days`` days up to the last sample of the old value and
+    in those after the first sample of the new one.
+
+    A counter that fell was reset and adds its own value. Changes meet the load day by day, so neither a cluster with a
+    long history nor one with many changes gathers in one task.
+    """
+    of_setting = Window.partitionBy("cluster_id", "name").orderBy("sample_ts")
+    value = F.trim("setting")
+    changes = latest(settings, ["cluster_id", "name", "sample_ts"]).select(
+        "cluster_id", "name", F.col("sample_ts").alias("first_new"), F.lag("sample_ts").over(of_setting).alias("last_old"),
+        F.lag(value).over(of_setting).alias("old_setting"), value.alias("new_setting"))
+    changes = changes.where("last_old IS NOT NULL AND NOT (old_setting <=> new_setting)")
+
+    of_database = Window.partitionBy("cluster_id", "datname").orderBy("sample_ts")
+    rose = lambda c: F.when(F.col(c) < F.lag(c).over(of_database), F.col(c)).otherwise(F.col(c) - F.lag(c).over(of_database)).alias(c)
+    rises = latest(named_databases(databases), ["cluster_id", "datname", "sample_ts"]).select("cluster_id", "sample_ts", *map(rose, LOAD_COUNTERS))
+    load = rises.groupBy("cluster_id", "sample_ts").agg(*(F.sum(c).alias(c) for c in LOAD_COUNTERS)).withColumn("_day", F.to_date("sample_ts"))
+
+    span = F.make_dt_interval(F.lit(days))
+    touched = F.array_union(F.sequence(F.date_sub("last_old", days), F.to_date("last_old")), F.sequence(F.to_date("first_new"), F.date_add("first_new", days)))
+    ts = F.col("sample_ts")
+    periods = {"before": (ts > F.col("last_old") - span) & (ts <= F.col("last_old")), "after": (ts > F.col("first_new")) & (ts <= F.col("first_new") + span)}
+    sums = [F.sum(F.when(when, F.col(c))).alias(f"_{c}_{period}") for period, when in periods.items() for c in LOAD_COUNTERS]
+    found = changes.withColumn("_day", F.explode(touched)).join(load, ["cluster_id", "_day"], "left").groupBy(*changes.columns).agg(*sums)
+
+    def both(name, build):
+        return [build(lambda c, p=period: F.col(f"_{c}_{p}")).alias(f"{name}_{period}") for period in periods]
+
+    txns = lambda c: F.coalesce(c("xact_commit") + c("xact_rollback"), F.lit(0).cast("long"))
+    return found.select(
+        "cluster_id", "name", "first_new", "last_old", "old_setting", "new_setting", *both("txns", txns),
+        *both("rollback_pct", lambda c: pct(c("xact_rollback"), txns(c))), *both("hit_pct", lambda c: pct(c("blks_hit"), c("blks_hit") + c("blks_read"))),
+        *both("temp_per_txn", lambda c: F.try_divide(c("temp_bytes").cast("double"), txns(c))))
+
+
+def _change_sums_sql(period: str, start: str, end: str) -> str:
+    sums = ", ".join(f"sum({c})::BIGINT AS {c}" for c in LOAD_COUNTERS)
+    return (f"LEFT JOIN LATERAL (SELECT {sums} FROM d WHERE d.cluster_id = c.cluster_id AND d.sample_ts > {start} AND d.sample_ts <= {end}) "
+            f"{period} ON true")
+
+
+_RISES_SQL = ", ".join(f"CASE WHEN {c} < lag({c}) OVER w THEN {c} ELSE {c} - lag({c}) OVER w END AS {c}" for c in LOAD_COUNTERS)
+_BOTH_SQL = [", ".join(text.format(p=p, n=f"(coalesce({p}.xact_commit + {p}.xact_rollback, 0))", name=name) for p in ("before", "after")) for name, text in (
+    ("txns", "{n} AS {name}_{p}"), ("rollback_pct", "round(100.0 * {p}.xact_rollback / nullif({n}, 0), 2) AS {name}_{p}"),
+    ("hit_pct", "round(100.0 * {p}.blks_hit / nullif({p}.blks_hit + {p}.blks_read, 0), 2) AS {name}_{p}"),
+    ("temp_per_txn", "{p}.temp_bytes::DOUBLE / nullif({n}, 0) AS {name}_{p}"))]
+SETTING_CHANGE_EFFECT_SQL = f"""
+WITH s AS (SELECT cluster_id, name, sample_ts AS first_new, lag(sample_ts) OVER w AS last_old, lag(trim(setting)) OVER w AS old_setting,
+                  trim(setting) AS new_setting FROM {latest_sql("setting_samples", ["cluster_id", "name", "sample_ts"])}
+           WINDOW w AS (PARTITION BY cluster_id, name ORDER BY sample_ts)),
+c AS (SELECT * FROM s WHERE last_old IS NOT NULL AND old_setting IS DISTINCT FROM new_setting),
+d AS (SELECT cluster_id, sample_ts, {_RISES_SQL} FROM {latest_sql("database_samples", ["cluster_id", "datname", "sample_ts"])}
+      WHERE {_NAMED_SQL} WINDOW w AS (PARTITION BY cluster_id, datname ORDER BY sample_ts))
+SELECT c.*, {", ".join(_BOTH_SQL)}
+FROM c {_change_sums_sql("before", "c.last_old - INTERVAL 7 DAY", "c.last_old")}
+{_change_sums_sql("after", "c.first_new", "c.first_new + INTERVAL 7 DAY")}
+"""

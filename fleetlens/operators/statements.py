@@ -463,3 +463,31 @@ SELECT cluster_id, queryid, query, cb AS calls_before, ca AS calls_after, tb / c
        (ta / ca) / (tb / cb) AS ratio
 FROM s WHERE cb > 0 AND ca > 0 AND tb / cb > 0 AND ta / ca > 2 * (tb / cb)
 """
+
+
+def statement_fleet_comparison(stmts: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Mean time of each statement text on a cluster against that on all other clusters which have it.
+
+    Runs of white space in a text count as one blank. Rows are summed per cluster and text first, so a text has one row
+    per cluster when clusters are compared.
+    """
+    text = F.trim(F.regexp_replace("query", r"[ \t\r\n]+", " ")).alias("query")
+    own = latest(stmts, KEY, as_of=as_of).groupBy("cluster_id", text).agg(F.sum("calls").alias("calls"), F.sum("total_exec_time").alias("_ms"))
+    same = Window.partitionBy("query")
+    # The others are those before and those after: subtracting from the total would lose digits.
+    sides = [same.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("cluster_id"), F.desc("cluster_id"))]
+    others = lambda c: sum(F.coalesce(F.sum(c).over(side), F.lit(0)) for side in sides)
+    found = own.withColumns({"clusters": F.count("*").over(same), "_calls": others("calls"), "_others_ms": others("_ms")}).where("clusters > 1")
+    mean, fleet = F.try_divide("_ms", "calls"), F.try_divide("_others_ms", "_calls")
+    return found.select("cluster_id", "query", "clusters", "calls", mean.alias("mean_ms"), fleet.alias("fleet_mean_ms"),
+                        F.try_divide(mean, fleet).alias("ratio"))
+
+
+STATEMENT_FLEET_COMPARISON_SQL = f"""
+WITH o AS (SELECT cluster_id, trim(regexp_replace(query, '[ \\t\\r\\n]+', ' ', 'g'), ' ') AS query, sum(calls) AS calls,
+                  sum(total_exec_time) AS ms FROM {LATEST} GROUP BY 1, 2),
+f AS (SELECT a.cluster_id, a.query, count(*) + 1 AS clusters, any_value(a.calls) AS calls, any_value(a.ms) / nullif(any_value(a.calls), 0) AS mean_ms,
+             sum(b.ms) / nullif(sum(b.calls), 0) AS fleet_mean_ms
+      FROM o a JOIN o b ON a.query = b.query AND a.cluster_id <> b.cluster_id GROUP BY 1, 2)
+SELECT cluster_id, query, clusters, calls::BIGINT AS calls, mean_ms, fleet_mean_ms, mean_ms / nullif(fleet_mean_ms, 0) AS ratio FROM f
+"""

@@ -14,3 +14,12 @@ def foreign_key_index_check(spark: SparkSession, base: str) -> DataFrame:
 
 def low_write_constrained_tables(spark: SparkSession, base: str) -> DataFrame:
     return cs.low_write_constrained_tables(read_table(spark, base, "table_samples"), read_table(spark, base, "constraint_samples"))
+
+
+def constraint_details(spark: SparkSession, base: str) -> DataFrame:
+    return cs.constraint_details(read_table(spark, base, "constraint_samples"))
+
+
+def constraint_reports(spark: SparkSession, base: str) -> DataFrame:
+    return cs.constraint_reports(read_table(spark, base, "table_samples"), read_table(spark, base, "constraint_samples"),
+                                 read_table(spark, base, "index_samples"))

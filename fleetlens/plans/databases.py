@@ -22,3 +22,7 @@ def checkpoint_pressure(spark: SparkSession, base: str) -> DataFrame:
 
 def rollback_vs_bloat(spark: SparkSession, base: str) -> DataFrame:
     return db.rollback_vs_bloat(read_table(spark, base, "database_samples"), read_table(spark, base, "table_samples"))
+
+
+def setting_change_effect(spark: SparkSession, base: str) -> DataFrame:
+    return db.setting_change_effect(read_table(spark, base, "setting_samples"), read_table(spark, base, "database_samples"))

@@ -89,7 +89,7 @@ CURRENT_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
     "timeout_risk_checks": lambda t, a: st.timeout_risk_checks(t[SET], t[SE], a),
     "connection_pressure": lambda t, a: st.connection_pressure(t[SET], t[SE], a),
     "health_scorecard": lambda t, a: st.health_scorecard(t[SE], t[L], t[T], t[I], a),
-    "constraint_reports": lambda t, a: st.constraint_reports(t[T], t[I], a),
+    "unique_key_load": lambda t, a: st.unique_key_load(t[T], t[I], a),
     "settings_subset": lambda t, a: st.settings_subset(t[SET], a),
     "timeout_vs_bloat": lambda t, a: st.timeout_vs_bloat(t[SET], t[T], a),
     "settings_change_risk": lambda t, a: st.settings_change_risk(t[SET], t[SE], a),

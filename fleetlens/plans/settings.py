@@ -45,10 +45,6 @@ def health_scorecard(spark: SparkSession, base: str) -> DataFrame:
                                _t(spark, base, "table_samples"), _t(spark, base, "index_samples"))
 
 
-def constraint_reports(spark: SparkSession, base: str) -> DataFrame:
-    return st.constraint_reports(_t(spark, base, "table_samples"), _t(spark, base, "index_samples"))
-
-
 def settings_subset(spark: SparkSession, base: str) -> DataFrame:
     return st.settings_subset(_t(spark, base, "setting_samples"))
 

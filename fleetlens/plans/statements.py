@@ -82,3 +82,7 @@ def top_statement_seconds(spark: SparkSession, base: str) -> DataFrame:
 
 def statement_regressions(spark: SparkSession, base: str) -> DataFrame:
     return s.statement_regressions(_stmts(spark, base))
+
+
+def statement_fleet_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return s.statement_fleet_comparison(_stmts(spark, base))

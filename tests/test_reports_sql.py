@@ -23,6 +23,7 @@ FAMILIES = {
     "workload": "operators.workload",
     "databases": "operators.databases",
     "constraints": "operators.constraints",
+    "feeds": "operators.feeds",
 }
 
 
