@@ -469,11 +469,12 @@ def statement_fleet_comparison(stmts: DataFrame, as_of: AsOf = None) -> DataFram
     """Mean time of each statement text on a cluster against that on all other clusters which have it.
 
     Runs of white space in a text count as one blank. Rows are summed per cluster and text first, so a text has one row
-    per cluster when clusters are compared.
+    per cluster when clusters are compared. Clusters with report times of their own are compared with those of the same
+    time.
     """
     text = F.trim(F.regexp_replace("query", r"[ \t\r\n]+", " ")).alias("query")
     own = latest(stmts, KEY, as_of=as_of).groupBy("cluster_id", text).agg(F.sum("calls").alias("calls"), F.sum("total_exec_time").alias("_ms"))
-    same = Window.partitionBy("query")
+    same = Window.partitionBy("query", as_of) if isinstance(as_of, Column) else Window.partitionBy("query")
     # The others are those before and those after: subtracting from the total would lose digits.
     sides = [same.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("cluster_id"), F.desc("cluster_id"))]
     others = lambda c: sum(F.coalesce(F.sum(c).over(side), F.lit(0)) for side in sides)

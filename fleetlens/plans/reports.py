@@ -43,6 +43,7 @@ CURRENT_REPORTS: dict[str, Callable[[Tables, AsOf], DataFrame]] = {
     "latency_bands": lambda t, a: sm.latency_bands(t[S], a),
     "row_volume_bands": lambda t, a: sm.row_volume_bands(t[S], a),
     "statements_touching_tables": lambda t, a: sm.statements_touching_tables(t[S], a),
+    "statement_fleet_comparison": lambda t, a: sm.statement_fleet_comparison(t[S], a),
     "top_statement_seconds": lambda t, a: sm.top_statement_seconds(t[S], a),
     "bloat_summary": lambda t, a: th.bloat_summary(t[T], a),
     "top_bloated_tables": lambda t, a: th.top_bloated_tables(t[T], a),

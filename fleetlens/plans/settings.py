@@ -24,6 +24,10 @@ def recommended_settings(spark: SparkSession, base: str) -> DataFrame:
     return st.recommended_settings(_t(spark, base, "setting_samples"))
 
 
+def unique_key_load(spark: SparkSession, base: str) -> DataFrame:
+    return st.unique_key_load(_t(spark, base, "table_samples"), _t(spark, base, "index_samples"))
+
+
 def settings_assessment(spark: SparkSession, base: str) -> DataFrame:
     return st.settings_assessment(_t(spark, base, "setting_samples"))
 

@@ -137,3 +137,20 @@ def test_plain_columns_beside_nested_expressions_are_listed(spark, tmp_path):
     with duckdb.connect() as con:
         con.execute(f"CREATE VIEW index_samples AS SELECT * FROM read_parquet('{tmp_path}/index_samples.parquet/*.parquet')")
         assert {(r[3], r[4]) for r in con.execute(INDEX_COLUMN_LIST_SQL).fetchall()} == want
+
+
+def test_fleet_comparison_keeps_report_times_apart(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators import statements
+    from fleetlens.sources.schemas import SCHEMAS
+
+    row = lambda cluster, query, calls, ms: {**dict.fromkeys(SCHEMAS["statement_samples"].names), "cluster_id": cluster, "queryid": 1, "query": query,
+                                             "sample_ts": dt.datetime(2026, 10, 1), "calls": calls, "total_exec_time": ms}
+    rows = spark.createDataFrame([row(1, "select\n 1 ", 2, 8.0), row(2, "select 1", 4, 4.0), row(3, "select 1", 0, 0.0), row(11, "select 1", 1, 9.0),
+                                  row(12, " select\t1", 1, 3.0), row(13, "SELECT 1", 1, 3.0)], SCHEMAS["statement_samples"])
+    runs = F.when(F.col("cluster_id") > 10, F.lit("2026-10-03")).otherwise(F.lit("2026-10-02")).cast("timestamp_ntz")
+    found = {r.cluster_id: (r.clusters, r.mean_ms, r.fleet_mean_ms, r.ratio) for r in statements.statement_fleet_comparison(rows, runs).collect()}
+    assert found == {1: (3, 4.0, 1.0, 4.0), 2: (3, 1.0, 4.0, 0.25), 3: (3, None, 2.0, None), 11: (2, 9.0, 3.0, 3.0), 12: (2, 3.0, 9.0, 1 / 3)}
