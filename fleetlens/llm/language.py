@@ -8,10 +8,11 @@ letters.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,14 +53,20 @@ def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, tuple[float, ..
     return dict(zip(counts, map(tuple, np.log(values / values.sum(axis=0)).tolist()), strict=True))
 
 
-def fit(counts: list[tuple[str, str, int]]) -> LanguageModel:
-    """From (language, word, count) rows."""
+def fit(counts: list[tuple[str, str, int]], words_each: int | None = None) -> LanguageModel:
+    """From (language, word, count) rows.
+
+    Every word adds to the n-grams. The most frequent ``words_each`` of each language (ties: first by name) are known as words.
+    """
     languages = tuple(sorted({language for language, _, _ in counts}))
     place = {language: i for i, language in enumerate(languages)}
     words: dict[str, np.ndarray] = {}
     grams: tuple[dict[str, np.ndarray], ...] = tuple({} for _ in range(LONGEST_GRAM))
-    for language, word, count in counts:
-        words.setdefault(word, np.zeros(len(languages)))[place[language]] += count
+    listed: Counter[str] = Counter()
+    for language, word, count in sorted(counts, key=lambda row: (-row[2], row[1])):
+        if words_each is None or listed[language] < words_each:
+            listed[language] += 1
+            words.setdefault(word, np.zeros(len(languages)))[place[language]] += count
         padded = f" {word} "
         for n, found in enumerate(grams, 1):
             for i in range(len(padded) - n + 1):
@@ -71,7 +78,7 @@ def train(docs: DataFrame, language: str = "lang", key: str = "doc_id", text: st
           words_each: int = 15_000) -> LanguageModel:
     """Learn from about ``sample_texts`` texts of each language, drawn by a hash of the key.
 
-    The model keeps the ``words_each`` most frequent words of each language. Rows without a text or a language teach nothing.
+    The model keeps the ``words_each`` most frequent words of each language, and the n-grams of all of them. Rows without a text or a language teach nothing.
     """
     known = docs.select(named(docs, key).alias("key"), named(docs, language).alias("lang"), named(docs, text).alias("text"))
     known = known.where("lang is not null and text is not null")
@@ -81,9 +88,7 @@ def train(docs: DataFrame, language: str = "lang", key: str = "doc_id", text: st
         drawn |= (F.col("lang") == row["lang"]) & share(F.col("key"), min(1.0, sample_texts / row["count"]))
     words = known.where(drawn).select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
     counts = words.where("word <> ''").groupBy("lang", "word").count()
-    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = counts.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= words_each)
-    return fit([(r["lang"], r["word"], r["count"]) for r in top.drop("nth").collect()])
+    return fit([tuple(row) for row in counts.collect()], words_each)
 
 
 class _Judge:

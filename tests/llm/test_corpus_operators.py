@@ -212,3 +212,11 @@ def test_repeated_passages(spark, monkeypatch, sorted_rows):
         gone = {j for i in range(len(text) - length + 1) if seen[text[i:i + length]] > 1 for j in range(i, i + length)}
         assert (bytes(row.kept), row.n_removed) == (bytes(b for i, b in enumerate(text) if i not in gone), len(gone))
     assert repeated_passages.without_repeats(documents(spark, [])).count() == 0
+
+
+def test_rare_words_teach_their_grams():
+    # Words made up for the test. Only the most frequent word of each language is known as a word.
+    model = language.fit([("a", "common", 9), ("a", "zqzq", 1), ("b", "usual", 9), ("b", "wkwk", 1)], words_each=1)
+    assert set(model.words) == {"common", "usual"}
+    first, second = model.weigh("zqzqzq")
+    assert first > second
