@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 import os
 import tempfile
@@ -72,6 +73,14 @@ def test_runs_that_share_a_plan_equal_single_runs(spark):
         assert stored.count() == rows and spark_rows(stored) == spark_rows(direct), (name, text)
 
 
+def test_plans_stay_short_with_many_runs(spark):
+    times = [dt.datetime(2026, 10, 1) + dt.timedelta(minutes=5 * i, microseconds=i) for i in range(200)]
+    runs = reports.ReportRuns({}, times)
+    assert str(runs.times).upper().count("CAST(") == 1
+    found = spark.range(1).select(runs.times.alias("times"), runs.texts.alias("texts")).first()
+    assert found.times == times and found.texts == [reports._as_of_text(t) for t in times]
+
+
 def test_report_stream_runs_once_for_every_period_with_samples(spark):
     base, store = tempfile.mkdtemp(prefix="periods-"), tempfile.mkdtemp(prefix="report-stream-")
     chosen = {n: reports.FLEET_REPORTS[n] for n in ("bloat_summary", "sessions_by_user")}
