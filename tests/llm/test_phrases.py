@@ -51,6 +51,18 @@ def test_equals_all_counts(spark, monkeypatch, least, top, shard):
     assert sorted(map(tuple, collocations(docs, least, top).collect())) == reference(rows, least, top)
 
 
+def test_rare_phrases_are_ruled_out_before_they_are_counted(spark, monkeypatch):
+    """However many shards there are, and though every word is frequent."""
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 500)
+    rng, asked = random.Random(5), []
+    texts = [" ".join(["new york city", *(f"w{rng.randrange(200)}" for _ in range(300))]) for _ in range(120)]
+    counted = phrases._counted
+    monkeypatch.setattr(phrases, "_counted", lambda sequences, places, least: asked.append(counted(sequences, places, 1)) or counted(sequences, places, least))
+    found = collocations(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"), 100).collect()
+    assert [(r.phrase, r.a) for r in found] == [("new york city", 120)]
+    assert asked[0].count() < 20 and asked[1].count() == 3
+
+
 def test_nothing_frequent(spark):
     docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
     assert collocations(docs).count() == 0 and collocations(docs.limit(0), least=1).count() == 0
