@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,23 @@ class BitField:
         return (self._shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside hand rows to Python about a megabyte at a time, unless the session sets a limit of its own.
+
+    By default a batch has 10,000 rows however long they are, and an executor holds it outside its heap.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is not None:
+        yield
+        return
+    spark.conf.set(limit, "1m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(limit)
+
+
 def share(key: Column, fraction: float) -> Column:
     """True for about that fraction of keys, the same ones in every run."""
     return F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(fraction * 1_000_000)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.common import BitField, named, per_group, slices, stored, table
+from fleetlens.llm.common import BitField, named, per_group, slices, small_batches, stored, table
 from fleetlens.llm.words import batches as ranges
 from fleetlens.llm.words import mix, ngrams, prefix_hashes
 
@@ -294,7 +294,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str =
     occurs ``least`` times give no rows.
     """
     texts = docs.select(F.coalesce(named(docs, lang).cast("string"), F.lit("und")).alias("lang"), named(docs, text).cast("string").alias("text"))
-    found, written = frequent_phrases(texts, least)
+    with small_batches(docs.sparkSession):
+        found, written = frequent_phrases(texts, least)
     totals = written.groupBy("lang").agg(F.sum("words").alias("total"))
     wide = lambda c: F.col(c).cast("decimal(38,0)")
     phrases = found.where("size > 1")

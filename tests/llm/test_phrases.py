@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from fleetlens.llm import phrases
@@ -63,6 +64,17 @@ def test_rare_phrases_are_ruled_out_before_they_are_counted(spark, monkeypatch):
     assert asked[0].count() < 20 and asked[1].count() == 3
 
 
+def test_long_texts_come_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        return (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"]) for batch in batches)
+
+    seen, work = [], phrases.frequent_phrases
+    monkeypatch.setattr(phrases, "frequent_phrases", lambda texts, least: seen.extend(texts.mapInArrow(sizes, "size long").collect()) or work(texts, least))
+    docs = spark.range(0, 3000, 1, 1).selectExpr("'en' as lang", "repeat('new york ', 300) as text")
+    assert [(r.phrase, r.a) for r in collocations(docs, top=1).collect()] == [("new york", 900_000)]
+    assert sum(r.size for r in seen) > 8_000_000 and max(r.size for r in seen) < 2_000_000
+
+
 def test_nothing_frequent(spark):
     docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
     assert collocations(docs).count() == 0 and collocations(docs.limit(0), least=1).count() == 0
