@@ -28,7 +28,7 @@ MOST_WORDS = 5
 SHARD_WORDS = 1_000_000
 BLOCKS = 1024  # of slots, each counted by itself
 PACKED = 2_000_000  # slots that are sorted together
-HELD_COUNTS = 300_000  # of phrases, summed before they are shuffled
+HELD_COUNTS = 600_000  # of phrases, summed before they are shuffled
 
 # In decimals, as the products may pass 64 bits.
 SCORE = ("cast(1000 as decimal(38,0)) * cast(n as decimal(38,0)) * cast(total as decimal(38,0)) div "
@@ -260,7 +260,10 @@ def _counted(sequences: DataFrame, places: Callable[[np.ndarray], Iterable[tuple
         if held:
             yield from _summed(held)
 
-    counts = sequences.mapInArrow(count, "lang string, key binary, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    # Each task sends every common phrase once, so no more tasks than run at once: else the counts to sum grow with the
+    # number of phrases times that of files.
+    tasks = sequences.coalesce(sequences.sparkSession.sparkContext.defaultParallelism)
+    counts = tasks.mapInArrow(count, "lang string, key binary, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= least).select("lang", F.expr("cast(length(key) div 8 as int)").alias("size"), "key", "n")
 
 

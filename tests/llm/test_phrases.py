@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -64,6 +65,24 @@ def test_rare_phrases_are_ruled_out_before_they_are_counted(spark, monkeypatch):
     assert asked[0].count() < 20 and asked[1].count() == 3
 
 
+def test_counts_to_sum_do_not_grow_with_the_number_of_partitions(spark, monkeypatch):
+    frames = type(spark.range(1))
+    made, work = [], frames.mapInArrow
+
+    def watched(frame, task, schema, *more):
+        out = work(frame, task, schema, *more)
+        made.extend([out] if "key binary" in str(schema) else [])
+        return out
+
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+    words = np.arange(1, 11, dtype=np.uint64)
+    rows = [("en", 10, pa.compress(words, "zstd", asbytes=True))] * 400
+    sequences = spark.createDataFrame(rows, "lang string, size long, sequence binary").repartition(100)
+    found = phrases._counted(sequences, lambda sequence: [(1, np.flatnonzero(sequence), sequence[sequence > 0])], 400)
+    assert [r.n for r in found.collect()] == [400] * 10
+    assert made[0].count() <= 10 * spark.sparkContext.defaultParallelism
+
+
 def test_long_texts_come_in_small_batches(spark, monkeypatch):
     def sizes(batches):
         return (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"]) for batch in batches)
